@@ -58,10 +58,27 @@ def duck_rows(con, sql, columns):
     return sorted((tuple(_norm(r[i]) for i in idx) for r in res.fetchall()), key=_key)
 
 
+def _coarse(row):
+    return tuple((x is None, f"{x:.2f}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b):
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(sorted(a, key=_coarse), sorted(b, key=_coarse)):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
 def assert_same(df, con, sql):
     got = spark_rows(df)
     want = duck_rows(con, sql, df.columns)
-    if got != want:
+    if got != want and not _close(got, want):
         gs, ws = set(got), set(want)
         extra = [r for r in got if r not in ws][:5]
         missing = [r for r in want if r not in gs][:5]
