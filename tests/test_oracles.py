@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 
-MODULES = ["activity", "orders", "payments", "sensors", "logins", "stocks", "words", "search"]
+MODULES = ["activity", "orders", "payments", "sensors", "logins", "stocks", "words", "search", "delivery"]
 
 
 def checked_jobs():
