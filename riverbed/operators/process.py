@@ -32,14 +32,30 @@ def segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Co
 
 
 def process_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
-                   fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
-    """Call ``fn`` on each (key, segment) of rows sorted by ``order``; ``fn`` returns output rows."""
+                   fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str,
+                   pack: int = 1024) -> DataFrame:
+    """Call ``fn`` on each (key, segment) of rows sorted by ``order``; ``fn`` returns output rows.
+
+    ``pack`` consecutive segments of a key travel together to one Python
+    call, which then runs ``fn`` segment by segment, so many small segments
+    do not each pay for a round trip.
+    """
     order = list(order)
 
     def call(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf.sort_values(order, kind="mergesort").reset_index(drop=True))
+        pdf = pdf.sort_values([segment, *order], kind="mergesort")
+        outs = [fn(g.reset_index(drop=True)) for _, g in pdf.groupby(segment, sort=False)]
+        outs = [o for o in outs if len(o)]
+        return pd.concat(outs, ignore_index=True) if outs else outs_empty(schema)
+
+    packed = df.withColumn("_pack", F.floor(F.col(segment) / pack))
+    return packed.groupBy(*keys, "_pack").applyInPandas(lambda pdf: call(pdf.drop(columns="_pack")), schema)
+
 
-    return df.groupBy(*keys, segment).applyInPandas(call, schema)
+def outs_empty(schema: StructType | str) -> pd.DataFrame:
+    names = schema.fieldNames() if isinstance(schema, StructType) else [
+        f.strip().split(" ")[0] for f in schema.split(",")]
+    return pd.DataFrame({n: pd.Series([], dtype=object) for n in names})
 
 
 def aggregate_with(df: DataFrame, keys: Sequence[str], create: Callable[[], tuple],

@@ -15,7 +15,7 @@ from riverbed.functions.text import search_tokens, space_tokens
 from riverbed.operators.running import row_index
 from riverbed.operators.search import (apply_actions, bm25, corpus_stats, haversine_km, highlight, holds,
                                        holds_any, in_box, in_polygon, patch_documents, phrase_count,
-                                       replace_documents, token_pattern)
+                                       replace_documents, token_pattern, tokenized, tokens_of)
 from riverbed.session import work_path
 from riverbed.tables import read_table
 
@@ -49,6 +49,11 @@ def docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "search_docs")
 
 
+def tdocs(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the token arrays of their text fields; unused ones are pruned by the optimizer."""
+    return tokenized(docs(spark, folder), "content", "title", "name", "interests")
+
+
 def ranked(df: DataFrame, score: str = "score", key: str = "doc_id") -> DataFrame:
     """Add ``rank`` (1 = highest score, ties by ``key``) with a chunked row index, not one partition."""
     chunk = F.floor(-F.col(score) * SCORE_CHUNK).cast("long")
@@ -60,7 +65,7 @@ def ranked(df: DataFrame, score: str = "score", key: str = "doc_id") -> DataFram
 
 def search_match(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose content holds 'amber' or 'lantern', ranked by BM25."""
-    d = docs(spark, folder)
+    d = tdocs(spark, folder)
     stats = corpus_stats(d, "content", MATCH_TERMS)
     hits = d.where(holds_any("content", MATCH_TERMS)).select("doc_id", bm25("content", MATCH_TERMS, stats).alias("score"))
     return ranked(hits).select("doc_id", "score", "rank")
@@ -90,7 +95,7 @@ FROM sc WHERE list_contains(tok, 'amber') OR list_contains(tok, 'lantern')
 
 def search_multi_match(spark: SparkSession, folder: str) -> DataFrame:
     """'harbor signal' over title (boost 2) and content; the best boosted field sets the score."""
-    d = docs(spark, folder)
+    d = tdocs(spark, folder)
     ts = corpus_stats(d, "title", MULTI_TERMS)
     cs = corpus_stats(d, "content", MULTI_TERMS)
     hit = holds_any("title", MULTI_TERMS) | holds_any("content", MULTI_TERMS)
@@ -107,7 +112,7 @@ WHERE list_has_any(COALESCE(tsc.tok, []), ['harbor', 'signal']) OR list_has_any(
 
 def search_bool(spark: SparkSession, folder: str) -> DataFrame:
     """Blogs that must hold amber and must not hold glacier; harbor only adds to the score."""
-    d = docs(spark, folder)
+    d = tdocs(spark, folder)
     stats = corpus_stats(d, "content", ["amber", "harbor"])
     keep = (F.col("doc_type") == "blog") & holds("content", "amber") & ~holds("content", "glacier")
     score = bm25("content", ["amber"], stats) + bm25("content", ["harbor"], stats)
@@ -122,11 +127,11 @@ WHERE doc_type = 'blog' AND list_contains(tok, 'amber') AND NOT list_contains(to
 
 def search_common_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Rare query tokens decide the match; if all are frequent, every one must be held."""
-    d = docs(spark, folder)
+    d = tdocs(spark, folder)
     n_docs = d.count()
     stats = corpus_stats(d, "content", COMMON_TERMS)
     rare = [t for t in COMMON_TERMS if stats["df"][t] <= COMMON_CUTOFF * n_docs]
-    tokens = search_tokens("content")
+    tokens = tokens_of("content")
     if rare:
         hits = F.lit(0)
         for t in rare:
@@ -153,7 +158,7 @@ SELECT doc_id, 0 FROM t WHERE (SELECT count(*) FROM r) = 0
 
 def search_function_score(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles holding interest chess, scored by BM25 times min(log10(1 + 0.1 * age), 2), ranked."""
-    d = docs(spark, folder)
+    d = tdocs(spark, folder)
     stats = corpus_stats(d, "interests", ["chess"])
     factor = F.least(F.log10(1 + 0.1 * F.col("age")), F.lit(2.0))
     hits = d.where(holds("interests", "chess") & F.col("age").isNotNull())
@@ -170,7 +175,7 @@ FROM sc WHERE list_contains(tok, 'chess') AND age IS NOT NULL
 
 def search_phrase(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with 'quiet' immediately followed by 'lantern', and how often."""
-    d = docs(spark, folder).select("doc_id", phrase_count("content", PHRASE).cast("long").alias("occurrences"))
+    d = tdocs(spark, folder).select("doc_id", phrase_count("content", PHRASE).cast("long").alias("occurrences"))
     return d.where(F.col("occurrences") > 0)
 
 
@@ -309,7 +314,7 @@ def facet_filters(spark: SparkSession, folder: str) -> DataFrame:
         "has_location": F.col("location").isNotNull(),
         "mentions_amber": holds("content", "amber"),
     }
-    row = docs(spark, folder).agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in filters.items()])
+    row = tdocs(spark, folder).agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in filters.items()])
     return row.unpivot([], list(filters), "filter", "doc_count").select("filter", F.col("doc_count").cast("long"))
 
 
@@ -413,7 +418,7 @@ def doc_delete_by_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_by_query(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     """(remaining documents, number deleted)."""
-    d = docs(spark, folder)
+    d = tdocs(spark, folder)
     doomed = (F.col("doc_type") == "blog") & holds("content", "glacier")
     deleted = d.where(doomed).count()
     return d.where(~doomed).select("doc_id", "doc_type"), deleted
