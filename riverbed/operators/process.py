@@ -34,22 +34,22 @@ def segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Co
 def process_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: str,
                    fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str,
                    pack: int = 1024) -> DataFrame:
-    """Call ``fn`` on each (key, segment) of rows sorted by ``order``; ``fn`` returns output rows.
+    """Run ``fn`` over a key's rows in order, a pack of consecutive segments per call.
 
-    ``pack`` consecutive segments of a key travel together to one Python
-    call, which then runs ``fn`` segment by segment, so many small segments
-    do not each pay for a round trip.
+    ``fn`` receives the rows of up to ``pack`` consecutive segments of one
+    key, sorted by (``segment``, ``order``), and must start from empty state
+    whenever the ``segment`` value changes.  Packing keeps the number of
+    Python calls small however short the segments are.
     """
     order = list(order)
 
     def call(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([segment, *order], kind="mergesort")
-        outs = [fn(g.reset_index(drop=True)) for _, g in pdf.groupby(segment, sort=False)]
-        outs = [o for o in outs if len(o)]
-        return pd.concat(outs, ignore_index=True) if outs else outs_empty(schema)
+        pdf = pdf.drop(columns="_pack").sort_values([segment, *order], kind="mergesort").reset_index(drop=True)
+        out = fn(pdf)
+        return out if len(out) else outs_empty(schema)
 
     packed = df.withColumn("_pack", F.floor(F.col(segment) / pack))
-    return packed.groupBy(*keys, "_pack").applyInPandas(lambda pdf: call(pdf.drop(columns="_pack")), schema)
+    return packed.groupBy(*keys, "_pack").applyInPandas(call, schema)
 
 
 def outs_empty(schema: StructType | str) -> pd.DataFrame:

@@ -334,12 +334,16 @@ SELECT sensor_id, reading_id, previous, temperature AS current FROM p WHERE temp
 """
 
 
-def _sustained_rise_segment(hold: int, horizon: int):
+def _sustained_rise_segments(hold: int, horizon: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        deadline, armed_by = None, None
-        for sid, rid, ts, rise, fall in zip(pdf["sensor_id"], pdf["reading_id"], pdf["ts_sec"],
-                                            pdf["_rise"], pdf["_fall"]):
+        sid = pdf["sensor_id"].iloc[0]
+        deadline, armed_by, current = None, None, None
+        for seg, rid, ts, rise, fall in zip(pdf["segment"].to_numpy(), pdf["reading_id"].to_numpy(),
+                                            pdf["ts_sec"].to_numpy(), pdf["_rise"].to_numpy(),
+                                            pdf["_fall"].to_numpy()):
+            if seg != current:
+                deadline, current = None, seg
             if deadline is not None and ts >= deadline:
                 out.append((sid, armed_by, deadline))
                 deadline = None
@@ -348,7 +352,7 @@ def _sustained_rise_segment(hold: int, horizon: int):
             elif fall:
                 deadline = None
         if deadline is not None and deadline <= horizon:
-            out.append((pdf["sensor_id"].iloc[0], armed_by, deadline))
+            out.append((sid, armed_by, deadline))
         return pd.DataFrame(out, columns=["sensor_id", "arm_reading_id", "fire_ts"])
     return fn
 
@@ -368,22 +372,24 @@ def sensor_sustained_rise(spark: SparkSession, folder: str, hold: int = RISE_HOL
           .withColumn("_fall", F.coalesce(F.col("temperature") < F.col("_prev.temperature"), F.lit(False))))
     seg = segments(p, KEY, ORDER, _chunk(), F.col("_fall"))
     seg = seg.select("sensor_id", "reading_id", "ts_sec", "_rise", "_fall", "segment")
-    return process_by_key(seg, KEY, ORDER, "segment", _sustained_rise_segment(hold, int(horizon or 0)),
+    # A stretch ending in a fall always ends disarmed, so only a sensor's last stretch can fire at the end.
+    return process_by_key(seg, KEY, ORDER, "segment", _sustained_rise_segments(hold, int(horizon or 0)),
                           "sensor_id string, arm_reading_id long, fire_ts long")
 
 
 def _burst_summary(horizon: int, gap: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        last = int(pdf["ts_sec"].iloc[-1])
-        fire = last + gap
-        return pd.DataFrame([{
-            "sensor_id": pdf["sensor_id"].iloc[0],
-            "burst_start_ts": int(pdf["ts_sec"].iloc[0]),
-            "last_ts": last,
-            "fire_ts": fire if fire <= horizon else None,
-            "readings": int(len(pdf)),
-            "max_temperature": float(pdf["temperature"].max()),
-        }])
+        g = pdf.groupby("segment", sort=True)
+        out = pd.DataFrame({
+            "sensor_id": g["sensor_id"].first(),
+            "burst_start_ts": g["ts_sec"].first().astype("int64"),
+            "last_ts": g["ts_sec"].last().astype("int64"),
+            "readings": g["ts_sec"].size().astype("int64"),
+            "max_temperature": g["temperature"].max().astype("float64"),
+        }).reset_index(drop=True)
+        fire = out["last_ts"] + gap
+        out.insert(3, "fire_ts", fire.where(fire <= horizon).astype("Int64"))
+        return out
     return fn
 
 

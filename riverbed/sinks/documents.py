@@ -16,6 +16,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +39,18 @@ class FileIndexClient:
             self.file.write(json.dumps({"_id": doc_id, "_ts": stamp, "_seq": self.seq, "doc": doc}) + "\n")
             self.seq += 1
         self.file.flush()
-        os.fsync(self.file.fileno())
 
     def close(self) -> None:
         self.file.close()
 
 
 def write_documents(df: DataFrame, id_col: str, path: str | None = None, bulk_size: int = 10,
-                    client: Callable[[int, int], object] | None = None) -> None:
-    """Index every row as a JSON document under its ``id_col``, ``bulk_size`` documents per flush."""
+                    client: Callable[[int, int], object] | None = None) -> int:
+    """Index every row as a JSON document under its ``id_col``, ``bulk_size`` documents per flush.
+
+    Bulks are cut from Arrow batches inside each task; returns the number of
+    documents sent.
+    """
     if client is None:
         if not path:
             raise ValueError("give an index folder or a client")
@@ -57,21 +61,20 @@ def write_documents(df: DataFrame, id_col: str, path: str | None = None, bulk_si
     if docs.where(F.col("_id").isNull()).limit(1).count():
         raise ValueError(f"every document needs an id in {id_col}")
 
-    def send(rows):
+    def send(batches):
         ctx = TaskContext.get()
         c = client(ctx.partitionId() if ctx else 0, ctx.attemptNumber() if ctx else 0)
-        bulk = []
-        for r in rows:
-            bulk.append((r["_id"], r["_doc"]))
-            if len(bulk) >= bulk_size:
-                c.bulk(bulk)
-                bulk = []
-        if bulk:
-            c.bulk(bulk)
+        sent = 0
+        for pdf in batches:
+            pairs = list(zip(pdf["_id"].tolist(), pdf["_doc"].tolist()))
+            for i in range(0, len(pairs), bulk_size):
+                c.bulk(pairs[i:i + bulk_size])
+            sent += len(pairs)
         if hasattr(c, "close"):
             c.close()
+        yield pd.DataFrame({"sent": [sent]})
 
-    docs.foreachPartition(send)
+    return docs.mapInPandas(send, "sent long").agg(F.sum("sent")).first()[0] or 0
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
