@@ -41,6 +41,34 @@ def id_chunk(col: str, width: int) -> Column:
     return F.floor(F.col(col) / width).cast("long")
 
 
+# Rows the hottest key should have per chunk: enough to amortise the per-chunk
+# summary, few enough for one task's window buffer.
+TARGET_ROWS_PER_CHUNK = 1_000_000
+
+
+def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: int | None = None,
+                   min_width: int = 1) -> Column:
+    """A chunk column over ``col`` (a timestamp or a number) sized from the data.
+
+    One aggregate pass finds the hottest key's row count and the span of
+    ``col``; the width is set so that key's chunks hold about
+    ``target_rows`` rows when its rows are spread over the span.  A
+    timestamp is bucketed in whole seconds.  Small inputs get one wide
+    chunk; a 100-fold larger input gets chunks 100 times narrower.
+    """
+    target_rows = target_rows or TARGET_ROWS_PER_CHUNK
+    is_time = dict(df.dtypes)[col].startswith("timestamp")
+    value = F.unix_seconds(F.col(col)) if is_time else F.col(col)
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"),
+                                    F.max(value).alias("_hi")) if keys else \
+        df.agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    row = per_key.agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first()
+    n, lo, hi = row[0] or 0, row[1], row[2]
+    span = (hi - lo + 1) if lo is not None and hi is not None else 1
+    width = max(min_width, int(span * target_rows // max(n, 1)) or min_width)
+    return F.floor(value / width).cast("long")
+
+
 def _join_on_key_chunk(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on keys (null-safe) and chunk, keeping the left's columns."""
     renamed = right

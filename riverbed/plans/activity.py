@@ -20,17 +20,12 @@ from riverbed.functions.text import clean_name
 from riverbed.operators.aggregate import (activity_counts, approx_users, distinct_rows, distinct_users,
                                           keep_keys)
 from riverbed.operators.joins import asof_lookup, changelog_intervals, ip_ranges, locate_ip, lookup
-from riverbed.operators.running import id_chunk, running, time_chunk
+from riverbed.operators.running import balanced_chunk, running
 from riverbed.operators.windows import gap_sessions, late_rows, slide, tumble, watermark_drops
 from riverbed.sources.messages import cdc_rows, element_fields
 from riverbed.sources.topics import read_log
 from riverbed.tables import read_table
 
-# Chunk widths for order-dependent work: delivery offsets per chunk, and
-# seconds per time chunk.  They bound how many rows of one key a task sees.
-OFFSET_CHUNK = 1 << 16
-TIME_CHUNK_SECONDS = 3600
-
 # DuckDB expressions shared by the oracles below.
 _WS = r"'^[ \t\n\r\f\x0B\x{3000}]+|[ \t\n\r\f\x0B\x{3000}]+$'"
 _CLEAN_PROVINCE = f"NULLIF(regexp_replace(province, {_WS}, '', 'g'), '')"
@@ -77,7 +72,7 @@ def activity_reach_running(spark: SparkSession, folder: str) -> DataFrame:
     firsts = (ev.where(F.col("uid").isNotNull()).groupBy("aid", "event_type", "uid")
                 .agg(F.min("event_id").alias("event_id")).select("event_id", F.lit(1).alias("_new")))
     flagged = ev.join(firsts, "event_id", "left").withColumn("_new", F.coalesce("_new", F.lit(0)))
-    out = running(flagged, ["aid", "event_type"], ["event_id"], id_chunk("event_id", OFFSET_CHUNK),
+    out = running(flagged, ["aid", "event_type"], ["event_id"], balanced_chunk(flagged, ["aid", "event_type"], "event_id"),
                   {"users_so_far": ("sum", F.col("_new"))})
     return out.select("event_id", "aid", "event_type", F.col("users_so_far").cast("long").alias("users_so_far"))
 
@@ -268,7 +263,7 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time sessions per user, closed by 30 minutes or more of silence."""
     ev = distinct_events(spark, folder).where(F.col("uid").isNotNull() & F.col("event_time").isNotNull())
     return gap_sessions(ev, ["uid"], "event_time", ["event_time", "event_id"], 1800,
-                        time_chunk("event_time", 86400)).select("uid", "session_start", "session_end", "events")
+                        balanced_chunk(ev, ["uid"], "event_time")).select("uid", "session_start", "session_end", "events")
 
 
 USER_SESSIONS_SQL = """
@@ -287,7 +282,7 @@ FROM n GROUP BY uid, sn
 def events_late_split(spark: SparkSession, folder: str) -> DataFrame:
     """Events more than 60 s older than the highest earlier event time of their activity."""
     ev = distinct_events(spark, folder).where(F.col("aid").isNotNull()).select("event_id", "aid", "event_time")
-    late = late_rows(ev, ["aid"], ["event_id"], id_chunk("event_id", OFFSET_CHUNK), "event_time", 60)
+    late = late_rows(ev, ["aid"], ["event_id"], balanced_chunk(ev, ["aid"], "event_id"), "event_time", 60)
     return late.select("event_id", "aid", "event_time", "max_earlier_time")
 
 
@@ -303,7 +298,7 @@ WHERE event_time < max_earlier_time - INTERVAL 60 SECOND
 def events_watermark_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute event counts with 60 s allowed disorder: kept and dropped per window."""
     ev = distinct_events(spark, folder).select("event_id", "event_time")
-    tagged = watermark_drops(ev, ["event_id"], id_chunk("event_id", OFFSET_CHUNK), "event_time", 600, 60)
+    tagged = watermark_drops(ev, ["event_id"], balanced_chunk(ev, [], "event_id"), "event_time", 600, 60)
     out = (tagged.where(F.col("event_time").isNotNull()).groupBy("window_start", "window_end")
                  .agg(F.count_if(~F.col("dropped")).cast("long").alias("events"),
                       F.count_if(F.col("dropped")).cast("long").alias("dropped")))
@@ -333,7 +328,7 @@ def events_arrival_windows(spark: SparkSession, folder: str) -> DataFrame:
     tumbling = tumble(ev, ["aid"], "arrival_time", "1 hour", n).withColumn("kind", F.lit("tumbling"))
     sliding = slide(ev, ["aid"], "arrival_time", "2 hours", "1 hour", n).withColumn("kind", F.lit("sliding"))
     sessions = (gap_sessions(ev, ["aid"], "arrival_time", ["arrival_time", "event_id"], 600,
-                             time_chunk("arrival_time", TIME_CHUNK_SECONDS))
+                             balanced_chunk(ev, ["aid"], "arrival_time"))
                 .select("aid", F.col("session_start").alias("window_start"),
                         F.col("session_end").alias("window_end"), "events")
                 .withColumn("kind", F.lit("session")))

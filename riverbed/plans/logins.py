@@ -2,7 +2,7 @@
 
 ``user_logins`` rows are keyed by ``username`` with surrounding white space
 removed and ordered by ``(login_time, login_id)``; the IP is trimmed and an
-empty value means no IP.  Previous-login lookups are chunked by day.
+empty value means no IP.  Previous-login lookups are chunked by time ranges sized from the data.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.iplookup import register_ip_lookup
 from riverbed.functions.ipv4 import parse_blocks
 from riverbed.functions.text import clean_name, strip_ws
-from riverbed.operators.running import time_chunk, with_previous
+from riverbed.operators.running import balanced_chunk, with_previous
 from riverbed.plans.activity import _IP_NUM_SQL, _WS, BLOCKS_SQL
 from riverbed.tables import read_table
 
@@ -31,7 +31,8 @@ def logins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_previous_login(spark: SparkSession, folder: str) -> DataFrame:
-    return with_previous(logins(spark, folder), KEY, ORDER, time_chunk("login_time", 86400),
+    df = logins(spark, folder)
+    return with_previous(df, KEY, ORDER, balanced_chunk(df, KEY, "login_time"),
                          ["login_id", "login_time", "ip"], name="_prev")
 
 

@@ -2,8 +2,8 @@
 
 Every job reads ``sensor_readings``.  The sensor key is ``sensor_id`` with
 surrounding white space removed; readings are ordered within a sensor by
-``(ts_sec, reading_id)``.  Order-dependent work is chunked by hour of
-``ts_sec`` so the hot sensors are spread over many tasks.
+``(ts_sec, reading_id)``.  Order-dependent work is chunked by ranges of
+``ts_sec`` sized from the data, so the hot sensors are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,13 +16,12 @@ from riverbed.functions.text import strip_ws
 from riverbed.functions.time import with_event_time
 from riverbed.operators.aggregate import keep_keys
 from riverbed.operators.process import aggregate_with, process_by_key, segments
-from riverbed.operators.running import id_chunk, running, with_previous
+from riverbed.operators.running import balanced_chunk, running, with_previous
 from riverbed.operators.windows import count_window
 from riverbed.tables import read_table
 
 KEY = ["sensor_id"]
 ORDER = ["ts_sec", "reading_id"]
-CHUNK_SECONDS = 3600
 
 # Thresholds of the sensor rules, in degrees Celsius and seconds.
 FREEZING_BELOW = 32.0
@@ -48,8 +47,8 @@ def keyed(spark: SparkSession, folder: str, with_temperature: bool = True) -> Da
     return keep_keys(r, ["temperature"]) if with_temperature else r
 
 
-def _chunk():
-    return id_chunk("ts_sec", CHUNK_SECONDS)
+def _chunk(df: DataFrame, keys=KEY):
+    return balanced_chunk(df, keys, "ts_sec")
 
 
 def _order_key():
@@ -192,7 +191,8 @@ FROM sensor_readings GROUP BY {_SENSOR}
 
 def sensor_count_window_sum(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Sum of each full run of ``size`` readings per sensor."""
-    out = count_window(keyed(spark, folder), KEY, ORDER, _chunk(), size, {
+    r = keyed(spark, folder)
+    out = count_window(r, KEY, ORDER, _chunk(r), size, {
         "last_reading_id": F.max_by("reading_id", _order_key()),
         "total": F.sum("temperature"),
     })
@@ -210,7 +210,8 @@ FROM n GROUP BY sensor_id, i // 5 HAVING count(*) = 5
 
 def sensor_global_count_window(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Sum of each full run of ``size`` readings of the whole stream, numbered by a chunked row index."""
-    out = count_window(readings(spark, folder), [], ORDER, _chunk(), size, {
+    r = readings(spark, folder)
+    out = count_window(r, [], ORDER, _chunk(r, []), size, {
         "first_reading_id": F.min_by("reading_id", _order_key()),
         "last_reading_id": F.max_by("reading_id", _order_key()),
         "total": F.sum("temperature"),
@@ -259,7 +260,7 @@ def sensor_running_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Highest and lowest temperature so far per sensor, and the earliest reading holding the lowest."""
     r = keyed(spark, folder)
     low = F.struct(F.col("temperature").alias("t"), F.col("ts_sec").alias("ts"), F.col("reading_id").alias("id"))
-    out = running(r, KEY, ORDER, _chunk(), {"max_so_far": ("max", F.col("temperature")), "_low": ("min", low)})
+    out = running(r, KEY, ORDER, _chunk(r), {"max_so_far": ("max", F.col("temperature")), "_low": ("min", low)})
     return out.select("reading_id", "sensor_id", "max_so_far", F.col("_low.t").alias("min_so_far"),
                       F.col("_low.id").alias("min_reading_id"))
 
@@ -276,7 +277,7 @@ FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_sec, reading_id ROWS UNBO
 def sensor_running_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Running reduce: the first reading passes; the n-th gives first time + n - 1 and its value + 10."""
     r = keyed(spark, folder)
-    out = running(r, KEY, ORDER, _chunk(), {"_n": ("count", F.lit(1)), "_first_ts": ("min", F.col("ts_sec"))})
+    out = running(r, KEY, ORDER, _chunk(r), {"_n": ("count", F.lit(1)), "_first_ts": ("min", F.col("ts_sec"))})
     first = F.col("_n") == 1
     return out.select(
         "reading_id", "sensor_id",
@@ -300,7 +301,7 @@ FROM n
 def with_previous_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with a temperature, each with the sensor's previous such reading as ``_prev``."""
     r = keyed(spark, folder).select("reading_id", "sensor_id", "ts_sec", "temperature")
-    return with_previous(r, KEY, ORDER, _chunk(), ["reading_id", "ts_sec", "temperature"], name="_prev")
+    return with_previous(r, KEY, ORDER, _chunk(r), ["reading_id", "ts_sec", "temperature"], name="_prev")
 
 
 def sensor_jump_alert(spark: SparkSession, folder: str, threshold: float = JUMP_OVER) -> DataFrame:
@@ -370,7 +371,7 @@ def sensor_sustained_rise(spark: SparkSession, folder: str, hold: int = RISE_HOL
     p = with_previous_reading(spark, folder)
     p = (p.withColumn("_rise", F.coalesce(F.col("temperature") > F.col("_prev.temperature"), F.lit(False)))
           .withColumn("_fall", F.coalesce(F.col("temperature") < F.col("_prev.temperature"), F.lit(False))))
-    seg = segments(p, KEY, ORDER, _chunk(), F.col("_fall"))
+    seg = segments(p, KEY, ORDER, _chunk(p), F.col("_fall"))
     seg = seg.select("sensor_id", "reading_id", "ts_sec", "_rise", "_fall", "segment")
     # A stretch ending in a fall always ends disarmed, so only a sensor's last stretch can fire at the end.
     return process_by_key(seg, KEY, ORDER, "segment", _sustained_rise_segments(hold, int(horizon or 0)),
@@ -403,9 +404,10 @@ def sensor_keyed_process(spark: SparkSession, folder: str, gap: int = BURST_GAP_
     """
     horizon = readings(spark, folder).agg(F.max("ts_sec")).first()[0]
     p = with_previous_reading(spark, folder)
-    p = with_previous(p.drop("_prev"), KEY, ORDER, _chunk(), ["ts_sec"], name="_next", following=True)
+    p = p.drop("_prev")
+    p = with_previous(p, KEY, ORDER, _chunk(p), ["ts_sec"], name="_next", following=True)
     ends = F.col("_next").isNull() | (F.col("_next.ts_sec") - F.col("ts_sec") >= gap)
-    seg = segments(p, KEY, ORDER, _chunk(), ends).select("sensor_id", "reading_id", "ts_sec", "temperature",
+    seg = segments(p, KEY, ORDER, _chunk(p), ends).select("sensor_id", "reading_id", "ts_sec", "temperature",
                                                          "segment")
     return process_by_key(seg, KEY, ORDER, "segment", _burst_summary(int(horizon or 0), gap),
                           "sensor_id string, burst_start_ts long, last_ts long, fire_ts long, readings long, "
@@ -468,7 +470,7 @@ WHERE c.ts_sec - a.ts_sec < 180
 def sensor_heat_runs(spark: SparkSession, folder: str, lengths=(3, 4), within: int = HEAT_WITHIN_SECONDS) -> DataFrame:
     """From each hot reading, the runs of ``lengths`` successive hot readings spanning less than ``within``."""
     hot = hot_readings(spark, folder)
-    numbered = running(hot, KEY, ORDER, _chunk(), {"_h": ("count", F.lit(1))})
+    numbered = running(hot, KEY, ORDER, _chunk(hot), {"_h": ("count", F.lit(1))})
     starts = numbered.select("sensor_id", F.col("_h").alias("_i"), F.col("reading_id").alias("start_id"),
                              F.col("ts_sec").alias("_ts0"))
     starts = starts.withColumn("run_length", F.explode(F.array(*[F.lit(int(n)).cast("int") for n in lengths])))

@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.text import NOT_ASCII_WORD, space_tokens, whitespace_tokens
 from riverbed.operators.aggregate import count_changelog, top_k, totals_at_least, word_count
-from riverbed.operators.running import id_chunk
+from riverbed.operators.running import balanced_chunk
 from riverbed.tables import read_table
 
-LINE_CHUNK = 1 << 14
-
-
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "text_shards")
 
@@ -59,8 +56,8 @@ GROUP BY word HAVING count(*) >= 2
 def word_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Retract changelog of a running word count in line order, then position."""
     occ = shards(spark, folder).select("line_id", F.posexplode(space_tokens("line")).alias("pos", "word"))
-    return count_changelog(occ, "word", ["line_id", "pos"], id_chunk("line_id", LINE_CHUNK),
-                           id_chunk("line_id", LINE_CHUNK))
+    return count_changelog(occ, "word", ["line_id", "pos"], balanced_chunk(occ, ["word"], "line_id"),
+                           balanced_chunk(occ, [], "line_id"))
 
 
 WORD_COUNT_CHANGELOG_SQL = f"""
