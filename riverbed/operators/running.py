@@ -45,6 +45,12 @@ def id_chunk(col: str, width: int) -> Column:
 # summary, few enough for one task's window buffer.
 TARGET_ROWS_PER_CHUNK = 1_000_000
 
+# Widths measured without keys are kept per (plan, files, column, target):
+# written Parquet files do not change, and new files or another plan give a
+# new entry.
+_WIDTHS: dict = {}
+_WIDTHS_MAX = 256
+
 
 def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: int | None = None,
                    min_width: int = 1) -> Column:
@@ -55,17 +61,37 @@ def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: in
     ``target_rows`` rows when its rows are spread over the span.  A
     timestamp is bucketed in whole seconds.  Small inputs get one wide
     chunk; a 100-fold larger input gets chunks 100 times narrower.
+
+    With no ``keys`` the whole input counts as one key, a safe upper bound:
+    pass the raw table's column (``df.select(col)``) and the pass is a plain
+    count, minimum and maximum, which Parquet answers from file footers;
+    the width is then remembered for those files.
     """
     target_rows = target_rows or TARGET_ROWS_PER_CHUNK
     is_time = dict(df.dtypes)[col].startswith("timestamp")
     value = F.unix_seconds(F.col(col)) if is_time else F.col(col)
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"),
-                                    F.max(value).alias("_hi")) if keys else \
-        df.agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    row = per_key.agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first()
+    memo = ((df.semanticHash(), tuple(sorted(df.inputFiles())), col, target_rows, min_width)
+            if not keys else None)
+    if memo is not None and memo in _WIDTHS:
+        return F.floor(value / _WIDTHS[memo]).cast("long")
+    if keys:
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(col).alias("_lo"),
+                                        F.max(col).alias("_hi"))
+        row = per_key.agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first()
+    else:
+        row = df.agg(F.count(F.lit(1)), F.min(col), F.max(col)).first()
     n, lo, hi = row[0] or 0, row[1], row[2]
-    span = (hi - lo + 1) if lo is not None and hi is not None else 1
+    if lo is None or hi is None:
+        span = 1
+    elif is_time:
+        span = int((hi - lo).total_seconds()) + 1
+    else:
+        span = int(hi - lo) + 1
     width = max(min_width, int(span * target_rows // max(n, 1)) or min_width)
+    if memo is not None:
+        if len(_WIDTHS) >= _WIDTHS_MAX:
+            _WIDTHS.pop(next(iter(_WIDTHS)))
+        _WIDTHS[memo] = width
     return F.floor(value / width).cast("long")
 
 

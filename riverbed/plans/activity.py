@@ -36,6 +36,11 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "activity_events")
 
 
+def _chunk(spark: SparkSession, folder: str, col: str):
+    """Chunks of ``col`` sized from the raw event table (a footer-only count, minimum and maximum)."""
+    return balanced_chunk(events(spark, folder).select(col), [], col)
+
+
 def distinct_events(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_rows(events(spark, folder), "event_id")
 
@@ -72,7 +77,7 @@ def activity_reach_running(spark: SparkSession, folder: str) -> DataFrame:
     firsts = (ev.where(F.col("uid").isNotNull()).groupBy("aid", "event_type", "uid")
                 .agg(F.min("event_id").alias("event_id")).select("event_id", F.lit(1).alias("_new")))
     flagged = ev.join(firsts, "event_id", "left").withColumn("_new", F.coalesce("_new", F.lit(0)))
-    out = running(flagged, ["aid", "event_type"], ["event_id"], balanced_chunk(flagged, ["aid", "event_type"], "event_id"),
+    out = running(flagged, ["aid", "event_type"], ["event_id"], _chunk(spark, folder, "event_id"),
                   {"users_so_far": ("sum", F.col("_new"))})
     return out.select("event_id", "aid", "event_type", F.col("users_so_far").cast("long").alias("users_so_far"))
 
@@ -263,7 +268,7 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time sessions per user, closed by 30 minutes or more of silence."""
     ev = distinct_events(spark, folder).where(F.col("uid").isNotNull() & F.col("event_time").isNotNull())
     return gap_sessions(ev, ["uid"], "event_time", ["event_time", "event_id"], 1800,
-                        balanced_chunk(ev, ["uid"], "event_time")).select("uid", "session_start", "session_end", "events")
+                        _chunk(spark, folder, "event_time")).select("uid", "session_start", "session_end", "events")
 
 
 USER_SESSIONS_SQL = """
@@ -282,7 +287,7 @@ FROM n GROUP BY uid, sn
 def events_late_split(spark: SparkSession, folder: str) -> DataFrame:
     """Events more than 60 s older than the highest earlier event time of their activity."""
     ev = distinct_events(spark, folder).where(F.col("aid").isNotNull()).select("event_id", "aid", "event_time")
-    late = late_rows(ev, ["aid"], ["event_id"], balanced_chunk(ev, ["aid"], "event_id"), "event_time", 60)
+    late = late_rows(ev, ["aid"], ["event_id"], _chunk(spark, folder, "event_id"), "event_time", 60)
     return late.select("event_id", "aid", "event_time", "max_earlier_time")
 
 
@@ -298,7 +303,7 @@ WHERE event_time < max_earlier_time - INTERVAL 60 SECOND
 def events_watermark_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute event counts with 60 s allowed disorder: kept and dropped per window."""
     ev = distinct_events(spark, folder).select("event_id", "event_time")
-    tagged = watermark_drops(ev, ["event_id"], balanced_chunk(ev, [], "event_id"), "event_time", 600, 60)
+    tagged = watermark_drops(ev, ["event_id"], _chunk(spark, folder, "event_id"), "event_time", 600, 60)
     out = (tagged.where(F.col("event_time").isNotNull()).groupBy("window_start", "window_end")
                  .agg(F.count_if(~F.col("dropped")).cast("long").alias("events"),
                       F.count_if(F.col("dropped")).cast("long").alias("dropped")))
@@ -328,7 +333,7 @@ def events_arrival_windows(spark: SparkSession, folder: str) -> DataFrame:
     tumbling = tumble(ev, ["aid"], "arrival_time", "1 hour", n).withColumn("kind", F.lit("tumbling"))
     sliding = slide(ev, ["aid"], "arrival_time", "2 hours", "1 hour", n).withColumn("kind", F.lit("sliding"))
     sessions = (gap_sessions(ev, ["aid"], "arrival_time", ["arrival_time", "event_id"], 600,
-                             balanced_chunk(ev, ["aid"], "arrival_time"))
+                             _chunk(spark, folder, "arrival_time"))
                 .select("aid", F.col("session_start").alias("window_start"),
                         F.col("session_end").alias("window_end"), "events")
                 .withColumn("kind", F.lit("session")))

@@ -32,7 +32,8 @@ def logins(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_previous_login(spark: SparkSession, folder: str) -> DataFrame:
     df = logins(spark, folder)
-    return with_previous(df, KEY, ORDER, balanced_chunk(df, KEY, "login_time"),
+    raw = read_table(spark, folder, "user_logins").select("login_time")
+    return with_previous(df, KEY, ORDER, balanced_chunk(raw, [], "login_time"),
                          ["login_id", "login_time", "ip"], name="_prev")
 
 

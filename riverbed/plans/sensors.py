@@ -47,8 +47,10 @@ def keyed(spark: SparkSession, folder: str, with_temperature: bool = True) -> Da
     return keep_keys(r, ["temperature"]) if with_temperature else r
 
 
-def _chunk(df: DataFrame, keys=KEY):
-    return balanced_chunk(df, keys, "ts_sec")
+def _chunk(df: DataFrame, keys=None):
+    """Chunks of ``ts_sec`` sized from the raw readings' count and time span."""
+    raw = df.sparkSession.read.schema("ts_sec long").parquet(*df.inputFiles())
+    return balanced_chunk(raw, [], "ts_sec")
 
 
 def _order_key():

@@ -56,8 +56,8 @@ GROUP BY word HAVING count(*) >= 2
 def word_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Retract changelog of a running word count in line order, then position."""
     occ = shards(spark, folder).select("line_id", F.posexplode(space_tokens("line")).alias("pos", "word"))
-    return count_changelog(occ, "word", ["line_id", "pos"], balanced_chunk(occ, ["word"], "line_id"),
-                           balanced_chunk(occ, [], "line_id"))
+    chunk = balanced_chunk(shards(spark, folder).select("line_id"), [], "line_id")
+    return count_changelog(occ, "word", ["line_id", "pos"], chunk, chunk)
 
 
 WORD_COUNT_CHANGELOG_SQL = f"""
