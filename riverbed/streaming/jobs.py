@@ -142,3 +142,28 @@ FROM (SELECT unnest(list_filter(string_split(line, ' '), lambda x: x <> '')) AS
 WORD_COUNT_TO_STORE_SQL = WORD_TOTALS_SQL
 WORD_COUNT_TO_TABLE_SQL = WORD_TOTALS_SQL
 WORD_COUNT_TO_INDEX_SQL = WORD_TOTALS_SQL
+
+
+def stock_jumps_to_store(spark: SparkSession, folder: str, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """Quote lines streamed, parsed, and change-rate jumps above 5 points kept in the ``Stock_Px_Rate_Change`` hash.
+
+    The previous rate per stock lives in the state store and the hash is
+    written per batch id, so a stop and restart from ``base`` resumes with
+    nothing lost or repeated.  Returns the hash fields as read back.
+    """
+    from riverbed.plans.stocks import ALERT_HASH, JUMP_OVER, parse_lines
+    from riverbed.streaming.alerts import previous_value_alerts
+    configure(spark)
+    store = HashStore(f"{base}/store")
+    ticks = parse_lines(stream_table(spark, folder, "stock_ticks", max_files=files_per_batch)).where("valid")
+    alerts = previous_value_alerts(ticks, "code", ["tick_time", "tick_id"], "tick_id", "rate", JUMP_OVER,
+                                   carry=["time_text"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fields = batch.select(F.concat("time_text", F.lit("___"), "code").alias("field"),
+                              F.concat(F.col("previous").cast("string"), F.lit(" to "),
+                                       F.col("current").cast("string")).alias("value"), "tick_id")
+        store.write(fields, ALERT_HASH, "field", "value", order="tick_id", batch_id=batch_id)
+
+    run_to_end(alerts, write, f"{base}/checkpoint", mode="append")
+    return store.read(spark, ALERT_HASH)
