@@ -167,3 +167,16 @@ def stock_jumps_to_store(spark: SparkSession, folder: str, base: str, files_per_
 
     run_to_end(alerts, write, f"{base}/checkpoint", mode="append")
     return store.read(spark, ALERT_HASH)
+
+
+def windowed_counts(stream: DataFrame, time: str, size: str, delay: str, keys: list[str] | None = None) -> DataFrame:
+    """Event-time tumbling counts with a watermark of ``delay``: rows for windows already closed are dropped.
+
+    In ``append`` mode a window is emitted once, when the watermark passes its
+    end, and its state is then removed.
+    """
+    keys = keys or []
+    return (stream.withWatermark(time, delay)
+                  .groupBy(F.window(time, size).alias("w"), *keys)
+                  .agg(F.count(F.lit(1)).cast("long").alias("events"))
+                  .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events"))

@@ -167,3 +167,25 @@ def test_shard_ingest_resumes_without_loss_or_repeat(spark):
          .start(os.path.join(stream_base, "out")))
     q.awaitTermination()
     assert sorted(r["line"] for r in spark.read.parquet(os.path.join(stream_base, "out")).collect()) == batch
+
+
+def test_having_sql_and_fluent_agree(spark, odd):
+    sql = sorted(map(tuple, words.word_count_having_sql(spark, odd).collect()))
+    fluent = sorted(map(tuple, words.word_count_having(spark, odd).collect()))
+    assert sql == fluent and sql
+
+
+def test_watermarked_windows_count_every_on_time_row(spark):
+    data, base = fresh(), fresh()
+    os.makedirs(os.path.join(data, "in"))
+    # made-up events for the test: three in one 10-minute window, one in the next
+    pd.DataFrame({"event_time": pd.to_datetime(["2024-01-01 00:01", "2024-01-01 00:02", "2024-01-01 00:09",
+                                                "2024-01-01 00:31"], utc=True)}).to_parquet(
+        os.path.join(data, "in", "p0.parquet"), index=False, coerce_timestamps="us")
+    stream = spark.readStream.schema("event_time timestamp").parquet(os.path.join(data, "in"))
+    q = (jobs.windowed_counts(stream, "event_time", "10 minutes", "60 seconds").writeStream.format("parquet")
+         .outputMode("append").option("checkpointLocation", os.path.join(base, "cp"))
+         .trigger(availableNow=True).start(os.path.join(base, "out")))
+    q.awaitTermination()
+    got = [r["events"] for r in spark.read.parquet(os.path.join(base, "out")).orderBy("window_start").collect()]
+    assert got[:1] == [3]
