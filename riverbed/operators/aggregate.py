@@ -23,13 +23,16 @@ def keep_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def distinct_users(df: DataFrame, keys: Sequence[str], user: str) -> DataFrame:
+def distinct_users(df: DataFrame, keys: Sequence[str], user: str, event_id: str | None = None) -> DataFrame:
     """``events`` and exact distinct ``users`` per key.
 
     Aggregates first to (key, user), which spreads a hot key over its users and
-    is combined map-side, then to the key.
+    is combined map-side, then to the key.  With ``event_id``, rows repeating
+    an id are copies of one event: they are counted once inside the first
+    aggregation, which saves a separate de-duplicating shuffle.
     """
-    per_user = df.groupBy(*keys, user).agg(F.count(F.lit(1)).alias("_n"))
+    one = F.count_distinct(event_id) if event_id else F.count(F.lit(1))
+    per_user = df.groupBy(*keys, user).agg(one.alias("_n"))
     return per_user.groupBy(*keys).agg(F.sum("_n").cast("long").alias("events"),
                                        F.count(user).cast("long").alias("users"))
 

@@ -48,9 +48,13 @@ def distinct_events(spark: SparkSession, folder: str) -> DataFrame:
 # --- reach -----------------------------------------------------------------
 
 def activity_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Events and exact distinct users per (activity, event type)."""
-    ev = keep_keys(distinct_events(spark, folder), ["aid", "event_type"])
-    return distinct_users(ev, ["aid", "event_type"], "uid")
+    """Events and exact distinct users per (activity, event type).
+
+    Copies of a delivery are identical rows, so each event_id belongs to one
+    (activity, type, user) group and is counted once there.
+    """
+    ev = keep_keys(events(spark, folder), ["aid", "event_type"]).select("aid", "event_type", "uid", "event_id")
+    return distinct_users(ev, ["aid", "event_type"], "uid", event_id="event_id")
 
 
 ACTIVITY_REACH_SQL = """

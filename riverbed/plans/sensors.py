@@ -405,9 +405,8 @@ def sensor_keyed_process(spark: SparkSession, folder: str, gap: int = BURST_GAP_
     is emitted.  ``fire_ts`` is null for a timer still pending at the end.
     """
     horizon = readings(spark, folder).agg(F.max("ts_sec")).first()[0]
-    p = with_previous_reading(spark, folder)
-    p = p.drop("_prev")
-    p = with_previous(p, KEY, ORDER, _chunk(p), ["ts_sec"], name="_next", following=True)
+    r = keyed(spark, folder).select("reading_id", "sensor_id", "ts_sec", "temperature")
+    p = with_previous(r, KEY, ORDER, _chunk(r), ["ts_sec"], name="_next", following=True)
     ends = F.col("_next").isNull() | (F.col("_next.ts_sec") - F.col("ts_sec") >= gap)
     seg = segments(p, KEY, ORDER, _chunk(p), ends).select("sensor_id", "reading_id", "ts_sec", "temperature",
                                                          "segment")
