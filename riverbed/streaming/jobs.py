@@ -180,3 +180,27 @@ def windowed_counts(stream: DataFrame, time: str, size: str, delay: str, keys: l
                   .groupBy(F.window(time, size).alias("w"), *keys)
                   .agg(F.count(F.lit(1)).cast("long").alias("events"))
                   .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events"))
+
+
+def activity_counts_hash(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Campaign counts of both levels streamed into the ``ACT_COUNT`` hash, read back as (field, counts).
+
+    Fields are ``aid_type`` for the activity level and ``aid_type_province``
+    for the province level; values are totals, so replays overwrite them.
+    """
+    base = base or work_path(spark, "activity-hash")
+    activity_counts_to_store(spark, folder, base)
+    return HashStore(f"{base}/store").read(spark, COUNT_HASH).select(
+        "field", F.col("value").cast("long").alias("counts"))
+
+
+ACTIVITY_COUNTS_HASH_SQL = r"""
+WITH e AS (SELECT DISTINCT event_id, aid, event_type,
+                  NULLIF(regexp_replace(province, '^[ \t\n\r\f\x0B\x{3000}]+|[ \t\n\r\f\x0B\x{3000}]+$', '', 'g'), '')
+                  AS province
+           FROM activity_events WHERE aid IS NOT NULL AND event_type IS NOT NULL)
+SELECT aid || '_' || CAST(event_type AS VARCHAR) AS field, count(*) AS counts FROM e GROUP BY aid, event_type
+UNION ALL
+SELECT aid || '_' || CAST(event_type AS VARCHAR) || '_' || province, count(*) FROM e
+WHERE province IS NOT NULL GROUP BY aid, event_type, province
+"""
