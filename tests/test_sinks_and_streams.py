@@ -189,3 +189,10 @@ def test_watermarked_windows_count_every_on_time_row(spark):
     q.awaitTermination()
     got = [r["events"] for r in spark.read.parquet(os.path.join(base, "out")).orderBy("window_start").collect()]
     assert got[:1] == [3]
+
+
+def test_arrival_windows_count_every_token(spark, sf001):
+    got = jobs.word_count_windowed_arrival(spark, sf001)
+    per_word = dict(map(tuple, got.groupBy("word").agg(F.sum("counts")).collect()))
+    assert per_word == dict(map(tuple, words.word_count_having(spark, sf001, minimum=1).collect()))
+    assert got.where(F.col("window_end") <= F.col("window_start")).count() == 0
