@@ -229,14 +229,16 @@ FROM n GROUP BY i // 5 HAVING count(*) = 5
 """
 
 
-def sensor_window_min(spark: SparkSession, folder: str, size: int = 15, step: int = 5) -> DataFrame:
+def window_min(r: DataFrame, size: int = 15, step: int = 5, offset: int = 0) -> DataFrame:
     """Lowest temperature and its time per sensor in ``size``-second windows every ``step`` seconds.
 
-    On ties the later reading wins.  Each reading is copied into the
-    ``size / step`` windows holding it.
+    Windows start at every ``s`` with ``s = offset (mod step)``; an offset
+    such as -8 hours aligns windows to a local clock.  On ties the later
+    reading wins.  Each reading is copied into the ``size / step`` windows
+    holding it.
     """
-    r = keyed(spark, folder)
-    base = F.floor(F.col("ts_sec") / step) * step
+    shift = offset % step
+    base = F.floor((F.col("ts_sec") - shift) / step) * step + shift
     starts = F.transform(F.sequence(F.lit(0), F.lit(size // step - 1)), lambda k: base - k * step)
     w = r.withColumn("window_start", F.explode(F.transform(starts, lambda v: v.cast("long"))))
     pick = F.min(F.struct(F.col("temperature").alias("t"), (-F.col("ts_sec")).alias("nts"),
@@ -246,6 +248,11 @@ def sensor_window_min(spark: SparkSession, folder: str, size: int = 15, step: in
                       F.col("_m.t").alias("min_temperature"), (-F.col("_m.nts")).alias("min_ts"))
 
 
+def sensor_window_min(spark: SparkSession, folder: str, size: int = 15, step: int = 5, offset: int = 0) -> DataFrame:
+    """Lowest temperature and its time per sensor in 15-second windows sliding every 5 seconds."""
+    return window_min(keyed(spark, folder), size, step, offset)
+
+
 SENSOR_WINDOW_MIN_SQL = f"""
 WITH r AS (SELECT {_SENSOR} AS sensor_id, reading_id, ts_sec, temperature FROM sensor_readings
            WHERE temperature IS NOT NULL),

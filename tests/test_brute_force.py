@@ -127,3 +127,20 @@ def test_arrival_windows_cover_every_event(spark, sf001):
     totals = {r["kind"]: r["n"] for r in out.groupBy("kind").agg({"events": "sum"}).withColumnRenamed(
         "sum(events)", "n").collect()}
     assert totals == {"tumbling": events, "sliding": 2 * events, "session": events}
+
+
+def test_window_min_with_offset(spark, odd):
+    r = table(odd, "sensor_readings")
+    r = r[r["temperature"].notna()].copy()
+    r["sensor_id"] = trimmed(r["sensor_id"])
+    size, step, offset = 15, 5, -8 * 3600 + 2
+    want = {}
+    for sid, rid, ts, t in zip(r["sensor_id"], r["reading_id"], r["ts_sec"], r["temperature"]):
+        first = ts - ((ts - offset) % step)
+        for s in range(first - size + step, first + 1, step):
+            cur = want.get((sid, s))
+            if cur is None or (t, -ts, -rid) < cur:
+                want[(sid, s)] = (t, -ts, -rid)
+    want = {(k[0], k[1], k[1] + size, v[0], -v[1]) for k, v in want.items()}
+    got = {tuple(x) for x in sensors.window_min(sensors.keyed(spark, odd), size, step, offset).collect()}
+    assert got == want and got
