@@ -49,13 +49,15 @@ def approx_users(df: DataFrame, keys: Sequence[str], user: str, lg_k: int = 12)
 
 
 def activity_counts(df: DataFrame, keys: Sequence[str], level_col: str, level_name: str = "province",
-                    base_name: str = "activity") -> DataFrame:
+                    base_name: str = "activity", event_id: str | None = None) -> DataFrame:
     """Counts per ``keys`` (level ``base_name``) and per ``keys + level_col``.
 
     One shuffle counts per (keys, level value); both levels are derived from
     that small result.  Rows whose level value is null count at the base level only.
+    With ``event_id``, rows repeating an id are copies of one event and count once.
     """
-    per = df.groupBy(*keys, level_col).agg(F.count(F.lit(1)).alias("counts"))
+    one = F.count_distinct(event_id) if event_id else F.count(F.lit(1))
+    per = df.groupBy(*keys, level_col).agg(one.alias("counts"))
     base = (per.groupBy(*keys).agg(F.sum("counts").cast("long").alias("counts"))
                .select(F.lit(base_name).alias("level"), *keys,
                        F.lit(None).cast("string").alias(level_col), "counts"))

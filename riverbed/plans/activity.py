@@ -105,8 +105,14 @@ def counted_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_counts_by_level(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts per (activity, type) and per (activity, type, trimmed province)."""
-    return activity_counts(counted_events(spark, folder), ["aid", "event_type"], "province")
+    """Counts per (activity, type) and per (activity, type, trimmed province).
+
+    Copies of a delivery are identical rows, so distinct event ids are
+    counted inside the one aggregation instead of de-duplicating first.
+    """
+    ev = keep_keys(events(spark, folder), ["aid", "event_type"]).select(
+        "event_id", "aid", "event_type", clean_name("province").alias("province"))
+    return activity_counts(ev, ["aid", "event_type"], "province", event_id="event_id")
 
 
 ACTIVITY_COUNTS_BY_LEVEL_SQL = f"""
@@ -233,11 +239,10 @@ def block_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_province_by_ip(spark: SparkSession, folder: str) -> DataFrame:
     """Events and distinct users per (activity, type, province located from the event's IP)."""
-    ev = keep_keys(distinct_events(spark, folder), ["aid", "event_type"]).select("event_id", "uid", "aid",
-                                                                                  "event_type", "ip")
+    ev = keep_keys(events(spark, folder), ["aid", "event_type"]).select("event_id", "uid", "aid", "event_type", "ip")
     ranges = block_ranges(spark, folder).withColumnRenamed("province", "ip_province")
     located = locate_ip(ev, "ip", ranges, cols=("ip_province",))
-    return distinct_users(located, ["aid", "event_type", "ip_province"], "uid")
+    return distinct_users(located, ["aid", "event_type", "ip_province"], "uid", event_id="event_id")
 
 
 _IP_NUM_SQL = r"""
