@@ -127,9 +127,12 @@ FROM e WHERE province IS NOT NULL GROUP BY aid, event_type, province
 
 
 def activity_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Event totals per (activity, event type), the rows an upserting sink keeps."""
-    ev = keep_keys(distinct_events(spark, folder), ["aid", "event_type"])
-    return ev.groupBy("aid", "event_type").agg(F.count(F.lit(1)).cast("long").alias("counts"))
+    """Event totals per (activity, event type), the rows an upserting sink keeps.
+
+    Copies of a delivery share their event id, so distinct ids are counted.
+    """
+    ev = keep_keys(events(spark, folder), ["aid", "event_type"])
+    return ev.groupBy("aid", "event_type").agg(F.count_distinct("event_id").cast("long").alias("counts"))
 
 
 ACTIVITY_TOTALS_SQL = """
@@ -139,10 +142,10 @@ WHERE aid IS NOT NULL AND event_type IS NOT NULL GROUP BY aid, event_type
 
 
 def activity_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts per (activity, event type, UTC day of the event time)."""
-    ev = keep_keys(distinct_events(spark, folder), ["aid", "event_type"])
+    """Counts per (activity, event type, UTC day of the event time), distinct event ids counted once."""
+    ev = keep_keys(events(spark, folder), ["aid", "event_type"])
     return (ev.withColumn("day", F.to_date("event_time"))
-              .groupBy("aid", "event_type", "day").agg(F.count(F.lit(1)).cast("long").alias("counts")))
+              .groupBy("aid", "event_type", "day").agg(F.count_distinct("event_id").cast("long").alias("counts")))
 
 
 ACTIVITY_DAILY_COUNTS_SQL = """
