@@ -10,9 +10,6 @@ partition ever holds more than one chunk of one key.
                       exclusive of the current row.
 * ``with_previous`` - the previous (or next) row's columns, with no bound on
                       how far back it lies.
-* ``with_lookback`` - copies each row into the next bucket, so that anything
-                      bounded to look back less than one bucket width can be
-                      computed per (key, bucket).
 * ``row_index``     - a global 1-based position without a single partition.
 """
 
@@ -32,67 +29,52 @@ def _cols(names: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def time_chunk(col: str, seconds: int) -> Column:
-    """Bucket of a timestamp column, ``seconds`` wide, aligned to the epoch."""
-    return F.floor(F.unix_micros(F.col(col)) / (seconds * 1_000_000)).cast("long")
-
-
-def id_chunk(col: str, width: int) -> Column:
-    return F.floor(F.col(col) / width).cast("long")
-
-
 # Rows the hottest key should have per chunk: enough to amortise the per-chunk
 # summary, few enough for one task's window buffer.
 TARGET_ROWS_PER_CHUNK = 1_000_000
 
-# Widths measured without keys are kept per (plan, files, column, target):
-# written Parquet files do not change, and new files or another plan give a
-# new entry.
-_WIDTHS: dict = {}
-_WIDTHS_MAX = 256
+# Chunks at most, whatever the number of rows: the cuts between them are part of the query plan.
+MAX_CHUNKS = 512
+
+# Cuts are kept per plan, column and target. Data that has changed since only makes chunks less even.
+_CUTS: dict = {}
+_CUTS_KEPT = 256
+
 
+def _chunk_of(value: Column, cuts: list[float], first: int = 0) -> Column:
+    """The number of ``cuts`` that a value reaches, found by halving."""
+    if not cuts:
+        return F.lit(first).cast("long")
+    middle = len(cuts) // 2
+    return F.when(value < cuts[middle], _chunk_of(value, cuts[:middle], first)).otherwise(
+        _chunk_of(value, cuts[middle + 1:], first + middle + 1))
 
-def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: int | None = None,
-                   min_width: int = 1) -> Column:
-    """A chunk column over ``col`` (a timestamp or a number) sized from the data.
 
-    One aggregate pass finds the hottest key's row count and the span of
-    ``col``; the width is set so that key's chunks hold about
-    ``target_rows`` rows when its rows are spread over the span.  A
-    timestamp is bucketed in whole seconds.  Small inputs get one wide
-    chunk; a 100-fold larger input gets chunks 100 times narrower.
+def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: int | None = None) -> Column:
+    """A chunk column over ``col`` (a timestamp or a number), cut at quantiles of the data.
 
-    With no ``keys`` the whole input counts as one key, a safe upper bound:
-    pass the raw table's column (``df.select(col)``) and the pass is a plain
-    count, minimum and maximum, which Parquet answers from file footers;
-    the width is then remembered for those files.
+    The hottest key's chunks get about ``target_rows`` rows, or more where that would take over
+    ``MAX_CHUNKS`` of them; a few values far from all others can't change that.  With no ``keys`` the
+    whole input counts as one key, a safe upper bound.  Small inputs get one chunk.  A timestamp is
+    cut at whole seconds, and a null gets a null chunk.
     """
     target_rows = target_rows or TARGET_ROWS_PER_CHUNK
     is_time = dict(df.dtypes)[col].startswith("timestamp")
     value = F.unix_seconds(F.col(col)) if is_time else F.col(col)
-    memo = ((df.semanticHash(), tuple(sorted(df.inputFiles())), col, target_rows, min_width)
-            if not keys else None)
-    if memo is not None and memo in _WIDTHS:
-        return F.floor(value / _WIDTHS[memo]).cast("long")
-    if keys:
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(col).alias("_lo"),
-                                        F.max(col).alias("_hi"))
-        row = per_key.agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first()
-    else:
-        row = df.agg(F.count(F.lit(1)), F.min(col), F.max(col)).first()
-    n, lo, hi = row[0] or 0, row[1], row[2]
-    if lo is None or hi is None:
-        span = 1
-    elif is_time:
-        span = int((hi - lo).total_seconds()) + 1
-    else:
-        span = int(hi - lo) + 1
-    width = max(min_width, int(span * target_rows // max(n, 1)) or min_width)
-    if memo is not None:
-        if len(_WIDTHS) >= _WIDTHS_MAX:
-            _WIDTHS.pop(next(iter(_WIDTHS)))
-        _WIDTHS[memo] = width
-    return F.floor(value / width).cast("long")
+    memo = (df.semanticHash(), tuple(keys), col, target_rows)
+    if memo not in _CUTS:
+        if keys:
+            rows = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        else:
+            rows = df.count()
+        chunks = min(MAX_CHUNKS, -(-rows // target_rows))
+        cuts = df.select(value.cast("double").alias("v")).approxQuantile(
+            "v", [n / chunks for n in range(1, chunks)], 0.1 / chunks) if chunks > 1 else []
+        if len(_CUTS) >= _CUTS_KEPT:
+            _CUTS.pop(next(iter(_CUTS)))
+        _CUTS[memo] = sorted(set(cuts))
+    cuts = _CUTS[memo]
+    return F.when(value.isNotNull(), _chunk_of(value, cuts)) if cuts else F.lit(0).cast("long")
 
 
 def _join_on_key_chunk(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -180,19 +162,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], chun
     return out.withColumn(name, F.coalesce(F.col("_in"), F.col("_nb"))).drop("_in", "_nb", CHUNK)
 
 
-def with_lookback(df: DataFrame, bucket: Column) -> DataFrame:
-    """Each row once in its own bucket (``_own`` true) and once in the next (false).
-
-    A computation that looks back less than one bucket width can then run per
-    (key, ``_bucket``) and keep the ``_own`` rows.
-    """
-    copies = F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")),
-                     F.struct((bucket + 1).alias("b"), F.lit(False).alias("own")))
-    return (df.withColumn("_copy", F.explode(copies))
-              .withColumn("_bucket", F.col("_copy.b")).withColumn("_own", F.col("_copy.own"))
-              .drop("_copy"))
-
-
 def row_index(df: DataFrame, order: Sequence[str], chunk: Column, name: str = "row_no") -> DataFrame:
     """1-based position in ``order`` over the whole frame.
 

@@ -28,3 +28,10 @@ def test_small_chunks_sustained_rise(spark, sf001, monkeypatch):
     monkeypatch.setattr(running_ops, "TARGET_ROWS_PER_CHUNK", 40)
     got = {tuple(r) for r in sensors.sensor_sustained_rise(spark, sf001).collect()}
     assert got == sustained_rise_expected(sf001)
+
+
+def test_one_distant_value_leaves_chunks_even(spark):
+    readings = spark.range(1_000_000, 1_000_450).toDF("ts").unionByName(spark.range(1).toDF("ts"))
+    chunk = running_ops.balanced_chunk(readings, [], "ts", target_rows=100)
+    sizes = [r["count"] for r in readings.groupBy(chunk.alias("chunk")).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) <= 200
