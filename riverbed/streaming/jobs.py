@@ -75,7 +75,7 @@ def word_count_to_index(spark: SparkSession, folder: str, base: str | None = Non
     index = f"{base}/index"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_documents(batch, "word", path=index, bulk_size=10)
+        write_documents(batch, "word", path=index, version=batch_id)
 
     run_to_end(word_totals(stream_table(spark, folder, "text_shards")), write, f"{base}/checkpoint")
     return read_documents(spark, index, "word string, counts long")
@@ -108,16 +108,16 @@ def word_count_windowed_arrival(spark: SparkSession, folder: str, size: str = "1
 def activity_counts_to_store(spark: SparkSession, folder: str, base: str, max_files: int | None = None) -> None:
     """Campaign counts of both levels streamed into the ``ACT_COUNT`` hash as totals.
 
-    Copies of a delivery are identical rows, arrival time included, so
-    dropping duplicates on (event_id, arrival_time) under a one-day
-    watermark removes them exactly while keeping the state bounded.  One
-    query per level, as the two levels group differently.
+    Files may bring events in any order and copies of an event at any time,
+    so the ids seen are kept for good: the state grows with their number,
+    which is the price of exact totals.  One query per level, as the two
+    levels group differently.
     """
     from riverbed.functions.text import clean_name
     configure(spark)
     store = HashStore(f"{base}/store")
     ev = (stream_table(spark, folder, "activity_events", max_files=max_files)
-          .withWatermark("arrival_time", "1 day").dropDuplicates(["event_id", "arrival_time"])
+          .dropDuplicates(["event_id"])
           .where(F.col("aid").isNotNull() & F.col("event_type").isNotNull())
           .withColumn("province", clean_name("province")))
     levels = {

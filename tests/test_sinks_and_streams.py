@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riverbed.functions.iplookup import ip_numbers
 from riverbed.operators.search import apply_actions
 from riverbed.plans import activity, delivery, sensors, words
-from riverbed.sinks.files import write_buffered, write_csv
+from riverbed.sinks.documents import read_documents, write_documents
+from riverbed.sinks.files import ParquetBatchWriter, write_buffered, write_csv
 from riverbed.sinks.keyed import HashStore, KeyedTable
 from riverbed.sources.files import ingest_shards, read_lines
 from riverbed.sources.tables import scan_by_key_ranges
@@ -196,3 +197,35 @@ def test_arrival_windows_count_every_token(spark, sf001):
     per_word = dict(map(tuple, got.groupBy("word").agg(F.sum("counts")).collect()))
     assert per_word == dict(map(tuple, words.word_count_having(spark, sf001, minimum=1).collect()))
     assert got.where(F.col("window_end") <= F.col("window_start")).count() == 0
+
+
+def test_activity_counts_don_t_depend_on_the_order_of_delivery(spark, sf001):
+    data, base = fresh(), fresh()
+    events = spark.read.parquet(f"{sf001}/activity_events.parquet")
+    cuts = events.approxQuantile("event_id", [0.25, 0.5, 0.75], 0)
+    for newest_first in range(4):
+        part = events.where(sum((events["event_id"] > c).cast("int") for c in cuts) == 3 - newest_first)
+        part.coalesce(1).write.mode("append").parquet(f"{data}/activity_events.parquet")
+        if newest_first in (0, 3):
+            jobs.activity_counts_to_store(spark, data, base, max_files=1)
+    stored = {r["field"]: int(r["value"]) for r in HashStore(f"{base}/store").read(spark, "ACT_COUNT").collect()}
+    want = {"_".join(map(str, [r["aid"], r["event_type"], *([r["province"]] if r["level"] == "province" else [])])):
+            r["counts"] for r in activity.activity_counts_by_level(spark, sf001).collect()}
+    assert stored == want
+
+
+def test_writers_take_a_uri(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, t string")
+    index = f"file://{fresh()}/index"
+    assert write_documents(rows, "id", path=index, version=1) == 2
+    assert write_documents(rows.where("id = 1").selectExpr("id", "'new' AS t"), "id", path=index, version=2) == 1
+    assert write_documents(rows.where("id = 2").selectExpr("id", "'old' AS t"), "id", path=index, version=0) == 1
+    assert sorted(map(tuple, read_documents(spark, index, "id long, t string").collect())) == [(1, "new"), (2, "b")]
+    with pytest.raises(Exception, match="needs an id"):
+        write_documents(rows.selectExpr("CAST(NULL AS long) AS id", "t"), "id", path=index)
+    table = KeyedTable(f"file://{fresh()}/keyed", ["id"])
+    table.upsert(rows, 0)
+    assert table.compact(spark) == 1 and table.batches(spark) == [0, 1]
+    batches = f"file://{fresh()}/batches"
+    write_buffered(rows, lambda part: ParquetBatchWriter(batches, part), 1, 0, f"{batches}-failed").collect()
+    assert spark.read.parquet(batches).count() == 2
