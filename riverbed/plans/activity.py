@@ -180,6 +180,43 @@ FROM ev LEFT JOIN dim ON ev.aid = dim.a_id
 """
 
 
+def activity_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per activity who were shown it, those who then clicked, and those who then joined.
+
+    A user's first shown event leaves the most room for a click, and the first click after it for a
+    joining, so one earliest and one latest time per step and user decide: a click counts at or after the
+    first shown event, a joining at or after the first such click.
+    """
+    steps = (events(spark, folder).where("uid is not null and aid is not null and event_time is not null")
+             .where(F.col("event_type").isin(1, 2, 3)).select("aid", "uid", "event_type", "event_time"))
+    at = {n: F.when(F.col("event_type") == n, F.col("event_time")) for n in (1, 2, 3)}
+    ends = steps.groupBy("aid", "uid").agg(F.min(at[1]).alias("shown_at"), F.max(at[3]).alias("joined_at"))
+    clicks = steps.where("event_type = 2").join(ends, ["aid", "uid"]).where("event_time >= shown_at")
+    clicked = clicks.groupBy("aid", "uid").agg(F.min("event_time").alias("clicked_at"), F.min("joined_at").alias("last_joined"))
+    reached = (ends.where("shown_at is not null").groupBy("aid").agg(F.count("*").alias("shown")))
+    later = clicked.groupBy("aid").agg(F.count("*").alias("clicked"), F.count_if(F.col("last_joined") >= F.col("clicked_at")).alias("joined"))
+    cat = read_table(spark, folder, "activity_catalog").withColumn("_known", F.col("last_update").isNotNull())
+    named = lookup(reached.join(later, "aid", "left"), cat, "aid", "a_id", ["name"], ["_known", "last_update", "id"])
+    return named.select("aid", F.col("name").alias("activity_name"), "shown", F.coalesce("clicked", F.lit(0)).alias("clicked"),
+                        F.coalesce("joined", F.lit(0)).alias("joined"))
+
+
+ACTIVITY_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT aid, uid, event_type, event_time FROM activity_events WHERE aid IS NOT NULL AND uid IS NOT NULL),
+c AS (SELECT DISTINCT b.aid, b.uid, b.event_time FROM e a JOIN e b ON a.aid = b.aid AND a.uid = b.uid
+      AND a.event_type = 1 AND b.event_type = 2 AND b.event_time >= a.event_time),
+j AS (SELECT DISTINCT c.aid, c.uid FROM c JOIN e ON e.aid = c.aid AND e.uid = c.uid
+      AND e.event_type = 3 AND e.event_time >= c.event_time),
+dim AS (SELECT a_id, name FROM (
+    SELECT a_id, name, row_number() OVER (PARTITION BY a_id ORDER BY last_update DESC NULLS LAST, id DESC) AS rn
+    FROM activity_catalog) WHERE rn = 1)
+SELECT s.aid, dim.name AS activity_name, shown, (SELECT count(DISTINCT uid) FROM c WHERE c.aid = s.aid) AS clicked,
+       (SELECT count(*) FROM j WHERE j.aid = s.aid) AS joined
+FROM (SELECT aid, count(DISTINCT uid) AS shown FROM e WHERE event_type = 1 AND event_time IS NOT NULL GROUP BY aid) s
+LEFT JOIN dim ON s.aid = dim.a_id
+"""
+
+
 # --- dictionary change feed --------------------------------------------------
 
 def dict_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -401,8 +401,8 @@ def scroll_batches(spark: SparkSession, folder: str, size: int = SCROLL_BATCH) -
 def docs_scroll_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every blog in numbered batches of 100 by doc_id, each batch written as its own output folder."""
     path = work_path(spark, "scroll")
-    scroll_batches(spark, folder).write.partitionBy("batch_no").parquet(path)
-    return spark.read.parquet(path).select("doc_id", "batch_no", "title")
+    scroll_batches(spark, folder).repartition("batch_no").write.partitionBy("batch_no").parquet(path)
+    return spark.read.parquet(path).select("doc_id", F.col("batch_no").cast("long"), "title")
 
 
 DOCS_SCROLL_EXPORT_SQL = """

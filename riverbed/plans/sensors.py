@@ -263,6 +263,15 @@ FROM w GROUP BY sensor_id, window_start
 """
 
 
+def sensor_window_min_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """The lowest temperature of the same windows, counted from a local midnight eight hours off UTC."""
+    return sensor_window_min(spark, folder, offset=-8 * 3600)
+
+
+# An offset by a multiple of the step leaves every window where it was.
+SENSOR_WINDOW_MIN_OFFSET_SQL = SENSOR_WINDOW_MIN_SQL
+
+
 # --- running aggregates ------------------------------------------------------------
 
 def sensor_running_extremes(spark: SparkSession, folder: str) -> DataFrame:
