@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.spread import join_groups
+from riverbed.llm.spread import join_groups, stored
 
 
 def _to_least(links: DataFrame, total: int) -> DataFrame:
     """Each link (``node``, ``other``) with ``least``, the least node among the neighbours of ``node``."""
-    least = links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree")).checkpoint()
+    least = stored(links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree")))
     return join_groups(links, least, "node", "degree", total)
 
 
@@ -35,11 +35,11 @@ def components(links: DataFrame) -> DataFrame:
     ever smaller ones, until every component is a star around its least node.  The number of rounds
     grows with the logarithm of the longest chain, and links never outnumber those given.
     """
-    state, links = None, links.distinct().checkpoint()
+    state, links = None, stored(links.distinct())
     while True:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
             return links.select("node", F.col("other").alias("root"))
         state = now
-        grown = _larger_to_least(links, now[0]).checkpoint()
-        links = _smaller_to_least(grown, now[0]).checkpoint()
+        grown = stored(_larger_to_least(links, now[0]))
+        links = stored(_smaller_to_least(grown, now[0]))

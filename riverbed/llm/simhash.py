@@ -128,8 +128,8 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     prints = printed.groupBy("print").agg(F.min(first).alias("first"), F.count("*").alias("copies")).checkpoint()
     roots = link_fingerprints(prints.select("print"), max_bits)
     rooted = prints.join(roots, prints["print"] == roots["node"], "left").withColumn("root", F.coalesce("root", "print"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("kept"))
-    groups = rooted.join(least, "root").select("print", "copies", "kept").checkpoint()
+    least = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.count("*").alias("members")).checkpoint()
+    groups = join_groups(rooted, least, "root", "members", prints.count()).select("print", "copies", "kept").checkpoint()
     return join_groups(printed, groups, "print", "copies", printed.count()).select(
         "doc_id", "print", F.col("kept.doc_id").alias("component_id"), (F.col("row") == F.col("kept.row")).alias("stays"))
 

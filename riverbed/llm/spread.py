@@ -8,10 +8,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.session import work_path
+
 # Groups that are joined by broadcast: those with more than one in this many of all rows.
 HOT_GROUPS = 1000
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows written as a table in the shared folder and read back.
+
+    Unlike a checkpoint, which keeps the size estimated for its plan, a table has its true size.  In a loop of
+    joins those estimates would multiply in every round, until computing them takes all memory.
+    """
+    path = work_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(Column.__and__, [left[a].eqNullSafe(right[b]) for a, b in pairs])
 
