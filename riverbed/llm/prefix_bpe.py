@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.pretokens import FOLDER_VARIABLE, WordEncoder, split
+from riverbed.llm.pretokens import CACHED_LENGTH, FOLDER_VARIABLE, WordEncoder, split
 from riverbed.session import configure
 from riverbed.tables import read_table
 
@@ -119,20 +119,41 @@ class PrefixTable:
         return tuple(reversed(found))
 
 
+def encode_pretoken(vocabulary: Vocabulary, data: bytes) -> tuple[int, ...]:
+    """The encoding of bytes that won't change, for which only the prefixes that matter are looked at.
+
+    A prefix matters where a token could follow it up to a later end that matters.
+    """
+    if len(data) > CACHED_LENGTH:
+        return PrefixTable(vocabulary, data).ids()
+    token_at, fits, last = vocabulary.ranks.get, vocabulary.fits, {}
+
+    def last_token(end: int) -> int:
+        for start in range(end):
+            token = token_at(data[start:end])
+            if token is not None and (not start or fits(last[start] if start in last else last_token(start), token)):
+                last[end] = token
+                return token
+        raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
+
+    found, end = [], len(data)
+    while end:
+        found.append(last[end] if end in last else last_token(end))
+        end -= len(vocabulary.tokens[found[-1]])
+    return tuple(reversed(found))
+
+
 class Encoder:
-    """Encodes and decodes whole texts."""
+    """Encodes whole texts."""
 
     def __init__(self, lines: bytes):
         self.vocabulary = Vocabulary(lines)
-        self.words = WordEncoder(lambda pretoken: PrefixTable(self.vocabulary, pretoken.encode()).ids(),
+        self.words = WordEncoder(lambda pretoken: encode_pretoken(self.vocabulary, pretoken.encode()),
                                  lambda parts: tuple(chain.from_iterable(parts)))
 
     def encode(self, text: str) -> Iterator[int]:
         return chain.from_iterable(self.words.parts(text))
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
-
 
 class EditedText:
     """The encoding of a text that is edited: an edit encodes the pre-tokens around it and no others."""
@@ -188,15 +209,27 @@ def encode_text(text: str, vocabulary: bytes) -> Column:
     return encode(text)
 
 
+def decode_lists(rows: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of each list of token ids.
+
+    The tokens taken in order already lie end to end in one buffer, so only the ends of the rows are set.
+    """
+    taken = tokens.take(rows.flatten())
+    ends = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy())])
+    within = np.frombuffer(taken.buffers()[1], np.int32)[taken.offset:] if len(taken) else np.zeros(1, np.int32)
+    offsets = pa.py_buffer(np.ascontiguousarray(within[ends], np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, taken.buffers()[2] or pa.py_buffer(b"")])
+
+
 def decode_ids(ids: str, vocabulary: bytes) -> Column:
     """The bytes that a column of token ids stands for; null ids give no bytes."""
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        own = encoder(vocabulary)
-        return pa.array([own.decode(row.values.to_pylist() if row.is_valid else ()) for row in rows], pa.binary())
+        return decode_lists(rows, pa.array(encoder(vocabulary).vocabulary.tokens, pa.binary()))
 
-    return decode(ids)
+    # An expression between the two functions also keeps Spark from encoding a second time to decode.
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def encode_documents(docs: DataFrame, vocabulary: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -18,7 +18,8 @@ _split = regex.compile(PATTERN).findall
 _odd_space = re.compile(r" (?:\s|\Z)").search
 _before_word = re.compile(r" (?=\S)").split
 
-CACHE_ENTRIES = 300_000
+CACHED_WORDS = 200_000
+CACHED_PRETOKENS = 600_000
 CACHED_LENGTH = 64
 
 
@@ -29,14 +30,14 @@ def split(text: str) -> list[str]:
 class Cache(dict):
     """What ``compute`` returns for a string, computed once; it starts afresh when full, which bounds its memory."""
 
-    def __init__(self, compute: Callable[[str], Any]):
+    def __init__(self, compute: Callable[[str], Any], entries: int = CACHED_WORDS):
         super().__init__()
-        self.compute = compute
+        self.compute, self.entries = compute, entries
 
     def __missing__(self, key: str) -> Any:
         value = self.compute(key)
         if len(key) <= CACHED_LENGTH:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= self.entries:
                 self.clear()
             self[key] = value
         return value
@@ -51,7 +52,7 @@ class WordEncoder:
     """
 
     def __init__(self, encode: Callable[[str], Any], join: Callable[[Iterable], Any]):
-        self.pretokens, self.join = Cache(encode), join
+        self.pretokens, self.join = Cache(encode, CACHED_PRETOKENS), join
         self.words = Cache(lambda word: self._encode(" " + word))
 
     def _encode(self, text: str) -> Any:

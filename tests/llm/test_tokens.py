@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -30,10 +31,12 @@ def library(encoder):
 
 
 def test_encoding_equals_the_library_and_round_trips(encoder, library):
-    for text in [*random_texts(3000), "=" * 5000, "x" * 5000]:
-        ids = list(encoder.encode(text))
-        assert ids == library.encode_ordinary(text), text
-        assert encoder.decode(ids).decode() == text
+    texts = [*random_texts(3000), "=" * 5000, "x" * 5000, ""]
+    encoded = [list(encoder.encode(text)) for text in texts]
+    assert encoded == list(map(library.encode_ordinary, texts))
+    tokens = pa.array(encoder.vocabulary.tokens, pa.binary())
+    decoded = prefix_bpe.decode_lists(pa.array(encoded, pa.list_(pa.int32())), tokens)
+    assert [data.decode() for data in decoded.to_pylist()] == texts
 
 
 def test_edits_and_appends_equal_a_fresh_encoding(encoder, library):
