@@ -37,7 +37,7 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _chunk(spark: SparkSession, folder: str, col: str):
-    """Chunks of ``col`` sized from the raw event table (a footer-only count, minimum and maximum)."""
+    """Chunks of ``col`` cut at quantiles of the raw event table."""
     return balanced_chunk(events(spark, folder).select(col), [], col)
 
 
