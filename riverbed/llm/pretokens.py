@@ -18,8 +18,8 @@ _split = regex.compile(PATTERN).findall
 _odd_space = re.compile(r" (?:\s|\Z)").search
 _before_word = re.compile(r" (?=\S)").split
 
-CACHED_WORDS = 200_000
-CACHED_PRETOKENS = 600_000
+CACHED_WORDS = 100_000
+CACHED_PRETOKENS = 300_000
 CACHED_LENGTH = 64
 
 
