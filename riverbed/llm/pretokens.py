@@ -18,8 +18,8 @@ _split = regex.compile(PATTERN).findall
 _odd_space = re.compile(r" (?:\s|\Z)").search
 _before_word = re.compile(r" (?=\S)").split
 
-CACHED_WORDS = 100_000
-CACHED_PRETOKENS = 300_000
+CACHED_WORDS = 300_000
+CACHED_PRETOKENS = 50_000
 CACHED_LENGTH = 64
 
 
@@ -47,16 +47,22 @@ class WordEncoder:
     """Encodes texts by their words, as words recur far more often than they are new.
 
     ``PATTERN`` always starts a pre-token at a space that a non-space follows, so a text can be cut
-    there and its parts be encoded apart.  ``encode`` gives the value of one pre-token, and ``join``
-    that of several from theirs.
+    there and its parts be encoded apart.  A word of letters is one pre-token with the space before it
+    and needs no splitting.  ``encode`` gives the value of one pre-token, and ``join`` that of several
+    from theirs.
     """
 
     def __init__(self, encode: Callable[[str], Any], join: Callable[[Iterable], Any]):
         self.pretokens, self.join = Cache(encode, CACHED_PRETOKENS), join
-        self.words = Cache(lambda word: self._encode(" " + word))
+        self.words = Cache(lambda word: encode(" " + word) if word.isalpha() else self._encode(" " + word))
+
+    def _value(self, pretoken: str) -> Any:
+        if pretoken[0] == " " and pretoken[1:].isalpha():
+            return self.words[pretoken[1:]]
+        return self.pretokens[pretoken]
 
     def _encode(self, text: str) -> Any:
-        return self.join(map(self.pretokens.__getitem__, split(text)))
+        return self.join(map(self._value, split(text)))
 
     def parts(self, text: str) -> Iterator:
         """The values of the text's parts, in order."""
