@@ -32,6 +32,7 @@ HOT_AT_LEAST = 40.0
 HEAT_WITHIN_SECONDS = 180
 RISE_HOLD_SECONDS = 10
 BURST_GAP_SECONDS = 10
+SILENCE_SECONDS = 60
 
 _WS = r"'^[ \t\n\r\f\x0B\x{3000}]+|[ \t\n\r\f\x0B\x{3000}]+$'"
 _SENSOR = f"regexp_replace(sensor_id, {_WS}, '', 'g')"
@@ -504,3 +505,27 @@ SELECT a.sensor_id, a.reading_id AS start_id, b.reading_id AS end_id, CAST(l AS
 FROM n a, (VALUES (3), (4)) AS ls(l), n b
 WHERE a.sensor_id = b.sensor_id AND b.i = a.i + l - 1 AND b.ts_sec - a.ts_sec < 180
 """
+
+
+# --- silence --------------------------------------------------------------------
+
+def sensor_silence_alert(spark: SparkSession, folder: str, within: int = SILENCE_SECONDS) -> DataFrame:
+    """One alert per silence: the deadline ``within`` seconds after a reading passes without another.
+
+    The table ends at its greatest time, so a deadline beyond that has not passed yet.  The streaming form,
+    which alerts while a sensor is still silent, is ``riverbed.streaming.alerts.silence_alerts``.
+    """
+    r = keyed(spark, folder, with_temperature=False).select("sensor_id", *ORDER)
+    end = r.agg(F.max("ts_sec")).first()[0]
+    nxt = with_previous(r, KEY, ORDER, _chunk(r), ["ts_sec"], "_next", following=True)
+    deadline = F.col("ts_sec") + within
+    return (nxt.where(deadline <= F.coalesce(F.col("_next.ts_sec"), F.lit(end)))
+               .select("sensor_id", F.col("reading_id").alias("last_reading_id"), deadline.alias("alert_ts")))
+
+
+SENSOR_SILENCE_ALERT_SQL = f"""
+WITH r AS (SELECT {_SENSOR} AS sensor_id, ts_sec, reading_id FROM sensor_readings),
+n AS (SELECT *, lead(ts_sec) OVER (PARTITION BY sensor_id ORDER BY ts_sec, reading_id) AS next_ts FROM r)
+SELECT sensor_id, reading_id AS last_reading_id, ts_sec + 60 AS alert_ts FROM n
+WHERE ts_sec + 60 <= COALESCE(next_ts, (SELECT max(ts_sec) FROM r))
+"""

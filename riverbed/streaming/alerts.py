@@ -87,3 +87,38 @@ def small_then_large_stream(payments: DataFrame, small: float = 1.00, large: flo
     watermarked = payments.withWatermark("pay_time", delay)
     return watermarked.groupBy("account_id").applyInPandasWithState(
         step, out_schema, "small_id long, small_us long", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def silence_alerts(readings: DataFrame, within_seconds: int = 60, delay: str = "10 seconds") -> DataFrame:
+    """Alerts for sensors that have sent nothing for ``within_seconds``, while they are still silent.
+
+    ``readings`` has ``sensor_id``, ``reading_id``, ``ts_sec`` and ``event_time``.  The state per sensor is its
+    latest reading.  An alert goes out when the watermark passes the deadline or, if that comes first, with the
+    next reading.  Readings more than ``delay`` behind the latest event time are too late to end a silence.
+    """
+    columns = ["sensor_id", "last_reading_id", "alert_ts"]
+
+    def step(k, pdfs, state):
+        last = state.get if state.exists else None
+        if state.hasTimedOut:
+            state.update((last[0], last[1], True))
+            yield pd.DataFrame([(k[0], last[0], last[1] + within_seconds)], columns=columns)
+            return
+        rows = _rows(pdfs, ["ts_sec", "reading_id"])
+        if rows.empty:
+            return
+        out = []
+        for reading, ts in zip(rows["reading_id"].tolist(), rows["ts_sec"].tolist()):
+            if last is not None and (ts, reading) < (last[1], last[0]):
+                continue
+            if last is not None and not last[2] and ts >= last[1] + within_seconds:
+                out.append((k[0], last[0], last[1] + within_seconds))
+            last = (reading, ts, False)
+        state.update(last)
+        if not last[2]:
+            state.setTimeoutTimestamp(max((last[1] + within_seconds) * 1000, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(out, columns=columns)
+
+    return readings.withWatermark("event_time", delay).groupBy("sensor_id").applyInPandasWithState(
+        step, "sensor_id string, last_reading_id long, alert_ts long",
+        "reading_id long, ts_sec long, alerted boolean", "append", GroupStateTimeout.EventTimeTimeout)

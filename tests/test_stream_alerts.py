@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.text import strip_ws
 from riverbed.plans import payments, sensors
-from riverbed.streaming.alerts import previous_value_alerts, small_then_large_stream
+from riverbed.streaming.alerts import previous_value_alerts, silence_alerts, small_then_large_stream
 from riverbed.tables import PAYMENTS, SENSOR_READINGS
 
 
@@ -71,3 +71,25 @@ def test_stock_jump_stream_resumes(spark, sf001):
     batch = stocks.stock_jumps(spark, sf001)
     last = batch.groupBy("field").agg(F.max_by("value", "tick_id").alias("value"))
     assert got == sorted(map(tuple, last.collect())) and got
+
+
+def test_silent_sensor_alerts_before_it_reports_again(spark):
+    """Readings made up for this test: sensor a falls silent after 10 s, while b goes on."""
+    base = tempfile.mkdtemp(prefix="riverbed-test-")
+    files = os.path.join(base, "in")
+    os.makedirs(files)
+
+    def arrive(number, *rows):
+        frame = pd.DataFrame(rows, columns=["reading_id", "sensor_id", "ts_sec"])
+        frame.to_parquet(os.path.join(files, f"part-{number}.parquet"), index=False)
+        stream = (spark.readStream.schema("reading_id long, sensor_id string, ts_sec long").parquet(files)
+                  .withColumn("event_time", F.timestamp_seconds("ts_sec")))
+        run_stream(silence_alerts(stream), base)
+        return sorted(map(tuple, spark.read.parquet(os.path.join(base, "out")).collect()))
+
+    assert arrive(0, (1, "a", 0), (2, "a", 10), (3, "b", 12)) == []
+    assert arrive(1, (4, "b", 65)) == []
+    silent = [("a", 2, 70)]
+    assert arrive(2, (5, "b", 100)) == silent
+    assert arrive(3, (6, "a", 200), (7, "b", 150)) == silent
+    assert arrive(4, (8, "a", 290), (9, "b", 205)) == [("a", 2, 70), ("a", 6, 260), ("b", 9, 265)]
