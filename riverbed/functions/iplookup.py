@@ -1,82 +1,33 @@
-"""A SQL-callable IPv4 locator that loads the block table once per worker.
+"""SQL functions that turn IPv4 text into a number and locate it among address blocks.
 
-The blocks (disjoint inclusive integer ranges) are collected once, checked
-against ``max_blocks`` and broadcast as sorted numpy arrays; each executor
-reads the broadcast once and answers whole Arrow batches with a binary
-search.  The IPv4 space bounds how many disjoint blocks can exist, and the
-check turns an unexpectedly large file into an error instead of a memory
-failure; ``riverbed.operators.joins.locate_ip`` is the join form that has no
-such limit.
+``ip_number(ip)`` is a scalar function.  ``ip_locate(number)`` is a table function for lateral joins:
+
+    SELECT * FROM (SELECT ip, ip_number(ip) AS number FROM logins) LEFT JOIN LATERAL ip_locate(number)
+
+Spark plans it as a join on fixed buckets of the address space.  Blocks that fit its limit for broadcasts are
+loaded once per worker; more of them are shuffled with the addresses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-RESULT_TYPE = "struct<ip_num: bigint, province: string, city: string>"
-
-# Characters removed around IP text before parsing: ASCII white space and U+3000.
-STRIP_CHARS = " \t\n\r\f\x0b　"
-DOTTED_QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
-
-DEFAULT_MAX_BLOCKS = 4_000_000
-
-
-def ip_numbers(ips: pd.Series) -> pd.Series:
-    """Dotted IPv4 text to a*2^24 + b*2^16 + c*2^8 + d, or missing when not valid."""
-    s = ips.astype("string").str.strip(STRIP_CHARS)
-    ok = s.str.fullmatch(DOTTED_QUAD).fillna(False).astype(bool)
-    parts = s.where(ok).str.split(".", expand=True)
-    out = pd.Series(pd.NA, index=ips.index, dtype="Int64")
-    if parts.shape[1] == 4 and ok.any():
-        octets = parts[ok].astype("int64")
-        in_range = (octets <= 255).all(axis=1)
-        value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-        out.loc[value.index[in_range]] = value[in_range]
-    return out
 
+from riverbed.operators.joins import ip_ranges
 
-def register_ip_lookup(spark: SparkSession, blocks: DataFrame, name: str = "ip_locate",
-                       max_blocks: int = DEFAULT_MAX_BLOCKS) -> str:
-    """Register ``name(ip)`` returning ``struct(ip_num, province, city)``; returns the name.
+BUCKET_BITS = 16
 
-    ``blocks`` has ``lo``, ``hi``, ``province`` and ``city``.
-    """
-    usable = blocks.where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
-    n = usable.count()
-    if n > max_blocks:
-        raise ValueError(f"{n} IP blocks exceed the broadcast limit of {max_blocks}; use the range join")
-    pdf = usable.select("lo", "hi", "province", "city").toPandas().sort_values("lo", kind="mergesort")
-    table = spark.sparkContext.broadcast({
-        "lo": pdf["lo"].to_numpy(dtype="int64"),
-        "hi": pdf["hi"].to_numpy(dtype="int64"),
-        "province": pdf["province"].to_numpy(dtype=object),
-        "city": pdf["city"].to_numpy(dtype=object),
-    })
+_TRIMMED = r"regexp_replace(ip, r'^[ \t\n\r\f\x0B\x{3000}]+|[ \t\n\r\f\x0B\x{3000}]+$', '')"
+_OCTETS = f"transform(split({_TRIMMED}, '[.]'), part -> try_cast(part AS BIGINT))"
 
-    @pandas_udf(RESULT_TYPE)
-    def locate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        t = table.value
-        lo, hi = t["lo"], t["hi"]
-        for ips in batches:
-            num = ip_numbers(ips)
-            province = pd.Series([None] * len(num), dtype=object)
-            city = pd.Series([None] * len(num), dtype=object)
-            known = num.notna().to_numpy()
-            if known.any() and len(lo):
-                values = num[known].to_numpy(dtype="int64")
-                idx = np.searchsorted(lo, values, side="right") - 1
-                hit = (idx >= 0) & (values <= hi[np.clip(idx, 0, None)])
-                rows = np.flatnonzero(known)[hit]
-                province.iloc[rows] = t["province"][idx[hit]]
-                city.iloc[rows] = t["city"][idx[hit]]
-            yield pd.DataFrame({"ip_num": num.astype("Int64"), "province": province, "city": city})
 
-    spark.udf.register(name, locate)
-    return name
+def register_ip_lookup(spark: SparkSession, blocks: DataFrame) -> None:
+    """Register ``ip_number`` and ``ip_locate`` for ``blocks``, disjoint ranges with lo, hi, province and city."""
+    ip_ranges(blocks, BUCKET_BITS).createOrReplaceTempView("ip_locate_ranges")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION ip_number(ip STRING) RETURNS BIGINT
+        RETURN CASE WHEN {_TRIMMED} RLIKE '^[0-9]{{1,3}}([.][0-9]{{1,3}}){{3}}$' AND array_max({_OCTETS}) <= 255
+                    THEN aggregate({_OCTETS}, 0L, (number, part) -> number * 256 + part) END""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION ip_locate(number BIGINT) RETURNS TABLE (province STRING, city STRING)
+        RETURN SELECT province, city FROM ip_locate_ranges
+               WHERE _b = shiftright(number, {BUCKET_BITS}) AND lo <= number AND hi >= number""")

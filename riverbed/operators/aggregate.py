@@ -28,8 +28,8 @@ def distinct_users(df: DataFrame, keys: Sequence[str], user: str, event_id: str
 
     Aggregates first to (key, user), which spreads a hot key over its users and
     is combined map-side, then to the key.  With ``event_id``, rows repeating
-    an id are copies of one event: they are counted once inside the first
-    aggregation, which saves a separate de-duplicating shuffle.
+    an id are copies of one event and are counted once inside the first
+    aggregation.
     """
     one = F.count_distinct(event_id) if event_id else F.count(F.lit(1))
     per_user = df.groupBy(*keys, user).agg(one.alias("_n"))

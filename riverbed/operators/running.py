@@ -56,7 +56,7 @@ def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: in
     The hottest key's chunks get about ``target_rows`` rows, or more where that would take over
     ``MAX_CHUNKS`` of them; a few values far from all others can't change that.  With no ``keys`` the
     whole input counts as one key, a safe upper bound.  Small inputs get one chunk.  A timestamp is
-    cut at whole seconds, and a null gets a null chunk.
+    cut at whole seconds, and nulls have a chunk of their own before all others.
     """
     target_rows = target_rows or TARGET_ROWS_PER_CHUNK
     is_time = dict(df.dtypes)[col].startswith("timestamp")
@@ -73,8 +73,7 @@ def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: in
         if len(_CUTS) >= _CUTS_KEPT:
             _CUTS.pop(next(iter(_CUTS)))
         _CUTS[memo] = sorted(set(cuts))
-    cuts = _CUTS[memo]
-    return F.when(value.isNotNull(), _chunk_of(value, cuts)) if cuts else F.lit(0).cast("long")
+    return F.when(value.isNotNull(), _chunk_of(value, _CUTS[memo])).otherwise(F.lit(-1).cast("long"))
 
 
 def _join_on_key_chunk(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

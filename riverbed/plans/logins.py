@@ -74,14 +74,12 @@ WHERE n > 1 AND ip IS DISTINCT FROM previous_ip AND epoch_us(login_time) - epoch
 
 
 def login_ip_locate(spark: SparkSession, folder: str) -> DataFrame:
-    """Province and city of each login's IP, through the SQL function ``ip_locate``."""
-    blocks = parse_blocks(read_table(spark, folder, "ip_blocks"))
-    fn = register_ip_lookup(spark, blocks)
-    raw = read_table(spark, folder, "user_logins").select("login_id", "ip")
-    return spark.sql(f"""
-        SELECT login_id, ip, loc.ip_num AS ip_num, loc.province AS province, loc.city AS city
-        FROM (SELECT login_id, ip, {fn}(ip) AS loc FROM {{logins}})
-    """, logins=raw)
+    """Province and city of each login's IP, through the SQL functions ``ip_number`` and ``ip_locate``."""
+    register_ip_lookup(spark, parse_blocks(read_table(spark, folder, "ip_blocks")))
+    return spark.sql("""
+        SELECT login_id, ip, ip_num, province, city
+        FROM (SELECT login_id, ip, ip_number(ip) AS ip_num FROM {logins}) LEFT JOIN LATERAL ip_locate(ip_num)
+    """, logins=read_table(spark, folder, "user_logins"))
 
 
 LOGIN_IP_LOCATE_SQL = f"""

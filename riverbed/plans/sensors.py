@@ -48,10 +48,9 @@ def keyed(spark: SparkSession, folder: str, with_temperature: bool = True) -> Da
     return keep_keys(r, ["temperature"]) if with_temperature else r
 
 
-def _chunk(df: DataFrame, keys=None):
-    """Chunks of ``ts_sec`` sized from the raw readings' count and time span."""
-    raw = df.sparkSession.read.schema("ts_sec long").parquet(*df.inputFiles())
-    return balanced_chunk(raw, [], "ts_sec")
+def _chunk(spark: SparkSession, folder: str):
+    """Chunks of ``ts_sec`` cut at quantiles of all readings."""
+    return balanced_chunk(readings(spark, folder).select("ts_sec"), [], "ts_sec")
 
 
 def _order_key():
@@ -195,7 +194,7 @@ FROM sensor_readings GROUP BY {_SENSOR}
 def sensor_count_window_sum(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Sum of each full run of ``size`` readings per sensor."""
     r = keyed(spark, folder)
-    out = count_window(r, KEY, ORDER, _chunk(r), size, {
+    out = count_window(r, KEY, ORDER, _chunk(spark, folder), size, {
         "last_reading_id": F.max_by("reading_id", _order_key()),
         "total": F.sum("temperature"),
     })
@@ -214,7 +213,7 @@ FROM n GROUP BY sensor_id, i // 5 HAVING count(*) = 5
 def sensor_global_count_window(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Sum of each full run of ``size`` readings of the whole stream, numbered by a chunked row index."""
     r = readings(spark, folder)
-    out = count_window(r, [], ORDER, _chunk(r, []), size, {
+    out = count_window(r, [], ORDER, _chunk(spark, folder), size, {
         "first_reading_id": F.min_by("reading_id", _order_key()),
         "last_reading_id": F.max_by("reading_id", _order_key()),
         "total": F.sum("temperature"),
@@ -279,7 +278,7 @@ def sensor_running_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Highest and lowest temperature so far per sensor, and the earliest reading holding the lowest."""
     r = keyed(spark, folder)
     low = F.struct(F.col("temperature").alias("t"), F.col("ts_sec").alias("ts"), F.col("reading_id").alias("id"))
-    out = running(r, KEY, ORDER, _chunk(r), {"max_so_far": ("max", F.col("temperature")), "_low": ("min", low)})
+    out = running(r, KEY, ORDER, _chunk(spark, folder), {"max_so_far": ("max", F.col("temperature")), "_low": ("min", low)})
     return out.select("reading_id", "sensor_id", "max_so_far", F.col("_low.t").alias("min_so_far"),
                       F.col("_low.id").alias("min_reading_id"))
 
@@ -296,7 +295,7 @@ FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_sec, reading_id ROWS UNBO
 def sensor_running_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Running reduce: the first reading passes; the n-th gives first time + n - 1 and its value + 10."""
     r = keyed(spark, folder)
-    out = running(r, KEY, ORDER, _chunk(r), {"_n": ("count", F.lit(1)), "_first_ts": ("min", F.col("ts_sec"))})
+    out = running(r, KEY, ORDER, _chunk(spark, folder), {"_n": ("count", F.lit(1)), "_first_ts": ("min", F.col("ts_sec"))})
     first = F.col("_n") == 1
     return out.select(
         "reading_id", "sensor_id",
@@ -320,7 +319,7 @@ FROM n
 def with_previous_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with a temperature, each with the sensor's previous such reading as ``_prev``."""
     r = keyed(spark, folder).select("reading_id", "sensor_id", "ts_sec", "temperature")
-    return with_previous(r, KEY, ORDER, _chunk(r), ["reading_id", "ts_sec", "temperature"], name="_prev")
+    return with_previous(r, KEY, ORDER, _chunk(spark, folder), ["reading_id", "ts_sec", "temperature"], name="_prev")
 
 
 def sensor_jump_alert(spark: SparkSession, folder: str, threshold: float = JUMP_OVER) -> DataFrame:
@@ -390,7 +389,7 @@ def sensor_sustained_rise(spark: SparkSession, folder: str, hold: int = RISE_HOL
     p = with_previous_reading(spark, folder)
     p = (p.withColumn("_rise", F.coalesce(F.col("temperature") > F.col("_prev.temperature"), F.lit(False)))
           .withColumn("_fall", F.coalesce(F.col("temperature") < F.col("_prev.temperature"), F.lit(False))))
-    seg = segments(p, KEY, ORDER, _chunk(p), F.col("_fall"))
+    seg = segments(p, KEY, ORDER, _chunk(spark, folder), F.col("_fall"))
     seg = seg.select("sensor_id", "reading_id", "ts_sec", "_rise", "_fall", "segment")
     # A stretch ending in a fall always ends disarmed, so only a sensor's last stretch can fire at the end.
     return process_by_key(seg, KEY, ORDER, "segment", _sustained_rise_segments(hold, int(horizon or 0)),
@@ -423,9 +422,9 @@ def sensor_keyed_process(spark: SparkSession, folder: str, gap: int = BURST_GAP_
     """
     horizon = readings(spark, folder).agg(F.max("ts_sec")).first()[0]
     r = keyed(spark, folder).select("reading_id", "sensor_id", "ts_sec", "temperature")
-    p = with_previous(r, KEY, ORDER, _chunk(r), ["ts_sec"], name="_next", following=True)
+    p = with_previous(r, KEY, ORDER, _chunk(spark, folder), ["ts_sec"], name="_next", following=True)
     ends = F.col("_next").isNull() | (F.col("_next.ts_sec") - F.col("ts_sec") >= gap)
-    seg = segments(p, KEY, ORDER, _chunk(p), ends).select("sensor_id", "reading_id", "ts_sec", "temperature",
+    seg = segments(p, KEY, ORDER, _chunk(spark, folder), ends).select("sensor_id", "reading_id", "ts_sec", "temperature",
                                                          "segment")
     return process_by_key(seg, KEY, ORDER, "segment", _burst_summary(int(horizon or 0), gap),
                           "sensor_id string, burst_start_ts long, last_ts long, fire_ts long, readings long, "
@@ -488,7 +487,7 @@ WHERE c.ts_sec - a.ts_sec < 180
 def sensor_heat_runs(spark: SparkSession, folder: str, lengths=(3, 4), within: int = HEAT_WITHIN_SECONDS) -> DataFrame:
     """From each hot reading, the runs of ``lengths`` successive hot readings spanning less than ``within``."""
     hot = hot_readings(spark, folder)
-    numbered = running(hot, KEY, ORDER, _chunk(hot), {"_h": ("count", F.lit(1))})
+    numbered = running(hot, KEY, ORDER, _chunk(spark, folder), {"_h": ("count", F.lit(1))})
     starts = numbered.select("sensor_id", F.col("_h").alias("_i"), F.col("reading_id").alias("start_id"),
                              F.col("ts_sec").alias("_ts0"))
     starts = starts.withColumn("run_length", F.explode(F.array(*[F.lit(int(n)).cast("int") for n in lengths])))
@@ -517,7 +516,7 @@ def sensor_silence_alert(spark: SparkSession, folder: str, within: int = SILENCE
     """
     r = keyed(spark, folder, with_temperature=False).select("sensor_id", *ORDER)
     end = r.agg(F.max("ts_sec")).first()[0]
-    nxt = with_previous(r, KEY, ORDER, _chunk(r), ["ts_sec"], "_next", following=True)
+    nxt = with_previous(r, KEY, ORDER, _chunk(spark, folder), ["ts_sec"], "_next", following=True)
     deadline = F.col("ts_sec") + within
     return (nxt.where(deadline <= F.coalesce(F.col("_next.ts_sec"), F.lit(end)))
                .select("sensor_id", F.col("reading_id").alias("last_reading_id"), deadline.alias("alert_ts")))

@@ -8,7 +8,7 @@ import pytest
 from tests.test_oracles import checked_jobs
 
 # Jobs whose Python step is the feature: a SQL-callable function and a user accumulator.
-PYTHON_BY_DESIGN = {"login_ip_locate", "sensor_custom_average"}
+PYTHON_BY_DESIGN = {"sensor_custom_average"}
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin"]
 PYTHON_STEPS = ["ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDTF"]
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.functions.iplookup import ip_numbers
+from riverbed.functions.iplookup import register_ip_lookup
 from riverbed.operators.search import apply_actions
 from riverbed.plans import activity, delivery, sensors, words
 from riverbed.sinks.documents import read_documents, write_documents
@@ -97,13 +97,19 @@ def test_partition_by_key_places_each_sensor_once(spark, sf001):
     assert df.count() == sensors.readings(spark, sf001).count()
 
 
-def test_ip_numbers_rules():
+def test_ip_functions_in_sql(spark):
     # made-up IP text for the test, valid and invalid
-    s = pd.Series(["1.2.3.4", " 10.0.0.1\t", "256.0.0.1", "1.2.3", "unknown", "", None, "0.0.0.0", "255.255.255.255",
-                   "　1.1.1.1"])
-    got = ip_numbers(s).tolist()
-    want = [16909060, 167772161, None, None, None, None, None, 0, 4294967295, 16843009]
-    assert [None if pd.isna(x) else int(x) for x in got] == want
+    texts = ["1.2.3.4", " 10.0.0.1\t", "256.0.0.1", "1.2.3", "unknown", "", None, "0.0.0.0", "255.255.255.255",
+             "　1.1.1.1"]
+    blocks = spark.createDataFrame([(0, 16909060, "p1", "c1"), (16909061, 167772161, "p2", None)],
+                                   "lo long, hi long, province string, city string")
+    register_ip_lookup(spark, blocks)
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, ip string")
+    got = spark.sql("""SELECT n, number, province, city FROM (SELECT n, ip_number(ip) AS number FROM {rows})
+                       LEFT JOIN LATERAL ip_locate(number)""", rows=rows).collect()
+    numbers = [16909060, 167772161, None, None, None, None, None, 0, 4294967295, 16843009]
+    places = {0: ("p1", "c1"), 1: ("p2", None), 7: ("p1", "c1"), 9: ("p1", "c1")}
+    assert sorted(map(tuple, got)) == [(n, number, *places.get(n, (None, None))) for n, number in enumerate(numbers)]
 
 
 def test_bulk_actions_brute_force(spark):
