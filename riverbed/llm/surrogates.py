@@ -25,7 +25,7 @@ TITLE = rf"\b(?:{WOMEN}|{MEN})\.? (?=\p{{Lu}})"
 
 KINDS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "token": r"(?<![\p{L}\p{N}])[0-9a-f]{32,64}(?![\p{L}\p{N}])",
+    "token": r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,64}(?![\p{L}\p{N}])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
@@ -108,7 +108,9 @@ def _written(kind: Column, mention: Column, replaced: Column, key: str) -> Colum
         _pick(GIVEN[who, "latin"], F.left(hashed, F.lit(1)))) for who in ("woman", "man")]
     first = F.when(F.regexp_like(title, F.lit(rf"^(?:{WOMEN})\b")), by_script[0]).otherwise(by_script[1])
     name = F.concat(title, F.when(given == "", F.lit("")).otherwise(F.concat(first, F.lit(" "))), F.initcap(replaced))
-    return F.when(kind.isin("phone", "card"), numbered).when(kind == "name", name).otherwise(replaced)
+    upper = (kind == "token") & (mention == F.upper(mention)) & (mention != F.lower(mention))
+    return (F.when(kind.isin("phone", "card"), numbered).when(kind == "name", name)
+            .when(upper, F.upper(replaced)).otherwise(replaced))
 
 
 def _entities(text: Column) -> Column:

@@ -133,3 +133,12 @@ def test_clashing_surrogates_are_hashed_again(spark, monkeypatch):
     given = entities.select("value", few(None, F.col("value"), F.create_map(*[F.lit(x) for v in range(20) for x in (
         f"v{v}", moved.get(f"v{v}", 0))])[F.col("value")], "k").alias("s")).collect()
     assert moved and len({r["s"] for r in given}) == 20
+
+
+def test_tokens_keep_their_letter_case(spark):
+    # The token is made up for the test.
+    token = "9af3" * 10
+    docs = spark.createDataFrame([(f"TOKEN = {token.upper()}; token = {token}; id = {'12' * 16}",)], "text string")
+    new = surrogates.replace_personal_data(docs, "k").first()["replaced"]
+    upper, lower = re.fullmatch(r"TOKEN = ([0-9A-F]{40}); token = ([0-9a-f]{40}); id = [0-9a-f]{32}", new).groups()
+    assert upper == lower.upper() and lower != token
