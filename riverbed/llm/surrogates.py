@@ -7,6 +7,8 @@ and a name keeps its gender and script.  An entity has the same surrogate wherev
 
 Distinct entities must have distinct surrogates, and no surrogate may equal another entity.  All
 entities of the corpus are checked for this, and those that clash are hashed again until none does.
+Short addresses and names have few surrogates of their form, so after ``SAME_SPACE`` attempts each further one
+draws from more: other domains, longer family names, and IPs whose first number is beyond 255.
 Usually none or few are; only texts that mention one of those are joined to the outcome, and all others are
 rewritten where they are read.
 """
@@ -47,6 +49,9 @@ SYLLABLES = {
     "cyrillic": "ба де фи го ха же ки ло ма не пи ро са те ви зо",
 }
 
+# The last attempt that draws from the same surrogates as the first.
+SAME_SPACE = 3
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
@@ -68,6 +73,11 @@ def _pick(choices: str, hexadecimal: Column) -> Column:
     return F.get(F.split(F.lit(choices), " "), F.conv(hexadecimal, 16, 10).cast("int"))
 
 
+def _spell(script: str, hexadecimal: Column) -> Column:
+    """One syllable for each digit."""
+    return F.array_join(F.transform(F.split(hexadecimal, ""), lambda digit: _pick(SYLLABLES[script], digit)), "")
+
+
 def _is_cyrillic(value: Column) -> Column:
     return F.regexp_like(value, F.lit(r"\p{IsCyrillic}"))
 
@@ -75,22 +85,24 @@ def _is_cyrillic(value: Column) -> Column:
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """The canonical form of an entity's surrogate."""
     hashed = F.sha2(F.concat_ws("\n", F.lit(key), kind, value, attempt.cast("string")), 512)
+    more = F.greatest(attempt - SAME_SPACE, F.lit(0))
     numbers = F.translate(hashed, "abcdef", "012345")
     letters = F.translate(hashed, "0123456789abcdef", "abcdefghiklmnopr")
     local = F.array_join(F.transform(F.split(F.regexp_extract(value, "^([^@]*)", 1), ""), lambda c, n: F.when(
         F.regexp_like(c, F.lit("[0-9]")), F.substr(numbers, n + 1, F.lit(1))).when(
         F.regexp_like(c, F.lit(r"\p{L}")), F.substr(letters, n + 1, F.lit(1))).otherwise(c)), "")
-    domain = F.translate(F.left(F.sha2(F.concat(F.lit(key), F.regexp_extract(value, "@(.*)$", 1)), 256), F.lit(10)),
-                         "0123456789", "ghiklmnopr")
+    domain = F.translate(F.left(F.sha2(F.concat(F.lit(key), F.regexp_extract(value, "@(.*)$", 1), F.right(hashed, more)), 256),
+                                F.lit(10)), "0123456789", "ghiklmnopr")
+    first = F.when(more > 0, 256 + F.conv(F.right(hashed, F.lit(3)), 16, 10).cast("int") % 744).otherwise(
+        240 + F.conv(F.left(hashed, F.lit(1)), 16, 10).cast("int"))
     octets = [F.conv(F.substr(hashed, F.lit(n), F.lit(2)), 16, 10) for n in (2, 4, 6)]
     card = F.left(numbers, F.length(value) - 1)
     check = F.filter(F.array(*[F.lit(str(n)) for n in range(10)]), lambda digit: F.call_function(
         "luhn_check", F.concat(card, digit)) == F.call_function("luhn_check", value))
-    family = [F.concat(*[_pick(SYLLABLES[script], F.substr(hashed, F.lit(n), F.lit(1))) for n in range(1, 6)])
-              for script in ("cyrillic", "latin")]
+    family = [_spell(script, F.left(hashed, 5 + more)) for script in ("cyrillic", "latin")]
     return (F.when(kind == "email", F.concat(local, F.lit("@"), domain, F.lit(".example")))
             .when(kind == "token", F.left(hashed, F.length(value)))
-            .when(kind == "ip", F.concat_ws(".", 240 + F.conv(F.left(hashed, F.lit(1)), 16, 10).cast("int"), *octets))
+            .when(kind == "ip", F.concat_ws(".", first, *octets))
             .when(kind == "phone", F.left(numbers, F.lit(10)))
             .when(kind == "name", F.when(_is_cyrillic(value), family[0]).otherwise(family[1]))
             .otherwise(F.concat(card, F.get(check, F.lit(0)))))

@@ -142,3 +142,20 @@ def test_tokens_keep_their_letter_case(spark):
     new = surrogates.replace_personal_data(docs, "k").first()["replaced"]
     upper, lower = re.fullmatch(r"TOKEN = ([0-9A-F]{40}); token = ([0-9a-f]{40}); id = [0-9a-f]{32}", new).groups()
     assert upper == lower.upper() and lower != token
+
+
+def test_surrogates_never_run_out(spark):
+    # Addresses and names are made up for the test.
+    entities = spark.createDataFrame([("email", f"{c}@x.com") for c in "abcdefghijklmnopqrstuvwxyz"], "kind string, value string")
+    tries = entities.crossJoin(spark.range(8).select(F.col("id").cast("int").alias("attempt")))
+    made = tries.select(surrogates.surrogate(F.col("kind"), F.col("value"), F.col("attempt"), "k").alias("s"))
+    assert made.distinct().count() > entities.count()
+    moved = surrogates.settle_clashes(entities, "k")
+    tried = entities.join(moved, ["kind", "value"], "left").fillna(0, ["attempt"])
+    given = [r["s"] for r in tried.select(surrogates.surrogate(F.col("kind"), F.col("value"), F.col("attempt"), "k").alias("s")).collect()]
+    assert len(set(given)) == 26 and all(re.fullmatch(r"[a-z]@[a-z]{10}\.example", s) for s in given)
+    late = spark.createDataFrame([("name", "smith"), ("name", "иванов"), ("ip", "10.0.0.1")], "kind string, value string").select(
+        "value", *[surrogates.surrogate(F.col("kind"), F.col("value"), F.lit(n), "k").alias(f"a{n}") for n in (0, 9)]).collect()
+    long = {r["value"]: (len(r["a0"]), len(r["a9"])) for r in late if r["value"] != "10.0.0.1"}
+    assert long == {"smith": (10, 22), "иванов": (10, 22)}
+    assert [int(r["a9"].split(".")[0]) > 255 for r in late if r["value"] == "10.0.0.1"] == [True]
