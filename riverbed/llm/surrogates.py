@@ -4,11 +4,12 @@ Found are e-mail addresses, phone numbers, payment card numbers, IPv4 addresses,
 hexadecimal, and names that follow a form of address.  A surrogate is a keyed hash of the entity in the form
 of the original: separators, country codes and lengths stay, a valid card number stays valid,
 and a name keeps its gender and script.  An entity has the same surrogate wherever and however it is written.
+Given names are entities of their own beside family names, so two people of one family stay two.
 
 Distinct entities must have distinct surrogates, and no surrogate may equal another entity.  All
 entities of the corpus are checked for this, and those that clash are hashed again until none does.
 Short addresses and names have few surrogates of their form, so after ``SAME_SPACE`` attempts each further one
-draws from more: other domains, longer family names, and IPs whose first number is beyond 255.
+draws from more: other domains, longer names, and IPs whose first number is beyond 255.
 Usually none or few are; only texts that mention one of those are joined to the outcome, and all others are
 rewritten where they are read.
 """
@@ -37,7 +38,7 @@ PATTERN = "|".join(KINDS.values())
 # A text without any of these holds no entity; the test is much cheaper than the search.
 HINT = rf"[@0-9]|{TITLE}"
 
-# Parts of made-up names: given names by gender and syllables of family names, each by script.
+# Parts of made-up names, each by script: syllables, and by gender the given names that follow some of them.
 GIVEN = {
     ("woman", "latin"): "Alma Berta Clara Dora Edith Flora Greta Hilda Ida Julia Karla Lina Mara Nora Olga Petra",
     ("man", "latin"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Max Noah Oscar Paul",
@@ -64,7 +65,7 @@ def _kind(mention: Column) -> Column:
 
 
 def _canonical(kind: Column, mention: Column) -> Column:
-    """One form for all ways to write an entity; people are told apart by family name."""
+    """One form for all ways to write an entity; of a name, the family name."""
     return (F.when(kind == "phone", F.right(_digits(mention), F.lit(10))).when(kind == "card", _digits(mention))
             .when(kind == "name", F.lower(F.regexp_extract(mention, r"(\p{L}+)$", 1))).otherwise(F.lower(mention)))
 
@@ -99,38 +100,49 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     card = F.left(numbers, F.length(value) - 1)
     check = F.filter(F.array(*[F.lit(str(n)) for n in range(10)]), lambda digit: F.call_function(
         "luhn_check", F.concat(card, digit)) == F.call_function("luhn_check", value))
-    family = [_spell(script, F.left(hashed, 5 + more)) for script in ("cyrillic", "latin")]
+
+    def name(syllables: int, who: str = "") -> Column:
+        spelled = {script: _spell(script, F.left(hashed, syllables + more)) for script in SYLLABLES}
+        if who:
+            spelled = {script: F.concat(start, F.lower(_pick(GIVEN[who, script], F.right(hashed, F.lit(1)))))
+                       for script, start in spelled.items()}
+        return F.when(_is_cyrillic(value), spelled["cyrillic"]).otherwise(spelled["latin"])
+
     return (F.when(kind == "email", F.concat(local, F.lit("@"), domain, F.lit(".example")))
             .when(kind == "token", F.left(hashed, F.length(value)))
             .when(kind == "ip", F.concat_ws(".", first, *octets))
             .when(kind == "phone", F.left(numbers, F.lit(10)))
-            .when(kind == "name", F.when(_is_cyrillic(value), family[0]).otherwise(family[1]))
+            .when(kind == "name", name(5)).when(kind == "woman", name(3, "woman")).when(kind == "man", name(3, "man"))
             .otherwise(F.concat(card, F.get(check, F.lit(0)))))
 
 
-def _written(kind: Column, mention: Column, replaced: Column, key: str) -> Column:
-    """The surrogate in the format of the mention that it replaces."""
+def _written(kind: Column, mention: Column, replaced: Column, given: Column) -> Column:
+    """The surrogate in the format of the mention that it replaces; ``given`` is the one of a given name, or null."""
     size = F.length(replaced)
     numbered = F.array_join(F.transform(F.split(mention, ""), lambda c, n: F.when(
         F.regexp_like(c, F.lit("[0-9]")) & (F.length(_digits(F.substr(mention, n + 1))) <= size),
         F.substr(replaced, size - F.length(_digits(F.substr(mention, n + 1))) + 1, F.lit(1))).otherwise(c)), "")
-    title, given = F.regexp_extract(mention, f"^({TITLE})", 1), F.regexp_extract(mention, r" (\p{Lu}\p{L}+) ", 1)
-    hashed = F.sha2(F.concat_ws("\n", F.lit(key), given), 256)
-    by_script = [F.when(_is_cyrillic(mention), _pick(GIVEN[who, "cyrillic"], F.left(hashed, F.lit(1)))).otherwise(
-        _pick(GIVEN[who, "latin"], F.left(hashed, F.lit(1)))) for who in ("woman", "man")]
-    first = F.when(F.regexp_like(title, F.lit(rf"^(?:{WOMEN})\b")), by_script[0]).otherwise(by_script[1])
-    name = F.concat(title, F.when(given == "", F.lit("")).otherwise(F.concat(first, F.lit(" "))), F.initcap(replaced))
+    title = F.regexp_extract(mention, f"^({TITLE})", 1)
+    name = F.concat(title, F.initcap(F.concat_ws(" ", given, replaced)))
     upper = (kind == "token") & (mention == F.upper(mention)) & (mention != F.lower(mention))
     return (F.when(kind.isin("phone", "card"), numbered).when(kind == "name", name)
             .when(upper, F.upper(replaced)).otherwise(replaced))
 
 
+def _parts(kind: Column, mention: Column) -> Column:
+    """The entities of a mention, each with its kind and canonical value: one, and after a family name the given name."""
+    entity = F.struct(kind.alias("kind"), _canonical(kind, mention).alias("value"))
+    who = F.when(F.regexp_like(mention, F.lit(rf"^(?:{WOMEN})\.? ")), F.lit("woman")).otherwise(F.lit("man"))
+    given = F.struct(who.alias("kind"), F.lower(F.regexp_extract(mention, r" (\p{L}+) ", 1)).alias("value"))
+    return F.when((kind == "name") & (given["value"] != ""), F.array(entity, given)).otherwise(F.array(entity))
+
+
 def _entities(text: Column) -> Column:
-    """All mentions in a text, each with its kind and canonical value."""
+    """All mentions in a text, each with its kind and its entities."""
     found = F.when(F.regexp_like(text, F.lit(HINT)), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)))
     kinds = F.transform(found, lambda m: F.struct(m.alias("mention"), _kind(m).alias("kind")))
     return F.transform(kinds, lambda m: F.struct(
-        m["mention"].alias("mention"), m["kind"].alias("kind"), _canonical(m["kind"], m["mention"]).alias("value")))
+        m["mention"].alias("mention"), m["kind"].alias("kind"), _parts(m["kind"], m["mention"]).alias("parts")))
 
 
 def settle_clashes(entities: DataFrame, key: str) -> DataFrame | None:
@@ -158,7 +170,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     shared_dir(docs.sparkSession)
     packed = docs.select(F.struct("*").alias("document"), F.col(text).alias("text")).withColumn("found", _entities(F.col("text")))
     mentions = (packed.where(F.size("found") > 0)
-                .select(F.xxhash64("text").alias("text_key"), F.explode("found").alias("e"))
+                .select(F.xxhash64("text").alias("text_key"), F.explode(F.flatten("found.parts")).alias("e"))
                 .select("text_key", "e.kind", "e.value").distinct().checkpoint())
     moved = settle_clashes(mentions.select("kind", "value").distinct().checkpoint(), key)
     if moved is None:
@@ -167,9 +179,10 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         by_text = (mentions.join(moved, ["kind", "value"]).groupBy("text_key")
                    .agg(F.map_from_entries(F.collect_set(F.struct(F.concat_ws("\n", "kind", "value"), "attempt"))).alias("attempts")))
         attempts = packed.join(by_text, F.xxhash64("text") == F.col("text_key"), "left")
-    written = F.transform("found", lambda m: _written(m["kind"], m["mention"], surrogate(
-        m["kind"], m["value"], F.coalesce(F.try_element_at("attempts", F.concat_ws("\n", m["kind"], m["value"])), F.lit(0)),
-        key), key))
+    replaced = F.transform("found", lambda m: F.struct(m["mention"].alias("mention"), m["kind"].alias("kind"), F.transform(
+        m["parts"], lambda e: surrogate(e["kind"], e["value"], F.coalesce(
+            F.try_element_at("attempts", F.concat_ws("\n", e["kind"], e["value"])), F.lit(0)), key)).alias("parts")))
+    written = F.transform(replaced, lambda m: _written(m["kind"], m["mention"], F.get(m["parts"], F.lit(0)), F.get(m["parts"], F.lit(1))))
     between = F.split("text", PATTERN, -1)
     joined = F.array_join(F.zip_with(between, written, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     found = F.size("found") > 0

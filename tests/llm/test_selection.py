@@ -159,3 +159,22 @@ def test_surrogates_never_run_out(spark):
     long = {r["value"]: (len(r["a0"]), len(r["a9"])) for r in late if r["value"] != "10.0.0.1"}
     assert long == {"smith": (10, 22), "иванов": (10, 22)}
     assert [int(r["a9"].split(".")[0]) > 255 for r in late if r["value"] == "10.0.0.1"] == [True]
+
+
+def test_people_of_one_family_stay_apart(spark):
+    # All persons are made up for the test.
+    given = ["Adam", "Paul", "J", "K", *(a + b for a in ("Al", "Ber", "Cor", "Dan") for b in ("an", "en", "in", "on", "un"))]
+    docs = spark.createDataFrame([(g, f"Mr {g} Smith, Mr. {g} Jones, Mrs {g} Smith and Mr Smith") for g in given], "given string, text string")
+    found = surrogates.replace_personal_data(docs, "k").select("document.given", "replaced").collect()
+    people = {r["given"]: re.fullmatch(r"Mr (\w+) (\w+), Mr\. (\w+) (\w+), Mrs (\w+) (\w+) and Mr (\w+)", r["replaced"]).groups() for r in found}
+    assert len({p[0] for p in people.values()}) == len({p[4] for p in people.values()}) == len(given)
+    assert all(p[0] == p[2] != g and p[1] == p[5] == p[6] != p[3] for g, p in people.items())
+    assert len({p[1] for p in people.values()}) == 1
+
+
+def test_clashing_given_names_are_replaced_anew(spark, monkeypatch):
+    # All persons are made up for the test.
+    monkeypatch.setattr(surrogates, "SYLLABLES", dict.fromkeys(surrogates.SYLLABLES, " ".join(["ba"] * 15 + ["zo"])))
+    given = [a + b for a in ("Al", "Ber", "Cor", "Dan", "Ed") for b in ("an", "en", "in", "on", "un")]
+    docs = spark.createDataFrame([(f"Herr {g} Berg",) for g in given], "text string")
+    assert surrogates.replace_personal_data(docs, "k").select("replaced").distinct().count() == len(given)
