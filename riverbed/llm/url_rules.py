@@ -38,13 +38,16 @@ SITE_RULES = (
     (BLOCK, "net/fr/"),
 )
 
-# Hosts that serve spam, betting or tracking pages, and pages that hold no text of their own.
+# Hosts that serve spam, betting, tracking or adult pages, and pages that hold no text of their own.  A rule
+# without an end, such as ``ads-track``, also fits longer words: ``ads-tracker.example.org``.
 PATTERN_RULES = (
     (BLOCK, "spam-farm.*/"),
     (BLOCK, "cheap-pills.*/"),
     (BLOCK, "casino-win.*/"),
     (BLOCK, "free-bets.*/"),
-    (BLOCK, "ad-track.*/"),
+    (BLOCK, "ad-track"),
+    (BLOCK, "ads-track"),
+    (BLOCK, "adult-x"),
     (BLOCK, "*/wp-login.php"),
 )
 

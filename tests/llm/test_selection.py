@@ -43,6 +43,18 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_every_pattern_rule_blocks(spark):
+    blocked = {"spam-farm.*/": "http://spam-farm.example.org/a", "cheap-pills.*/": "https://www.cheap-pills.example.net/de/1",
+               "casino-win.*/": "http://m.casino-win.example.org/", "free-bets.*/": "http://free-bets.example.org/x?y",
+               "ad-track": "http://ad-tracker.example.org/a", "ads-track": "https://m.ads-track.example.org",
+               "adult-x": "https://m.Adult-X.example.net/en/1", "*/wp-login.php": "http://blog.example.org/a/wp-login.php"}
+    assert list(blocked) == [rule for _, rule in url_rules.PATTERN_RULES]
+    fine = ["http://adult-education.example.org/a", "http://example.org/ads-track", "http://roads-track.example.org/"]
+    pages = spark.createDataFrame([(u,) for u in (*blocked.values(), *fine)], "url string")
+    found = {r["url"]: r["verdict"] for r in url_rules.judge_urls(pages).select("page.url", "verdict").collect()}
+    assert found == dict.fromkeys(blocked.values(), "block") | dict.fromkeys(fine, "allow")
+
+
 def test_mix_meets_targets_and_repeats(spark, sf001, odd_documents, no_documents):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     plan = mixing.plan_mix(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
