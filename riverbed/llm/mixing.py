@@ -76,7 +76,7 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
         F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights, max_repeats).checkpoint()
     total = sized.count()
     placed = join_groups(sized, sources, "source", "documents", total).withColumns({
-        "expected": F.coalesce(F.round(F.col("target") / F.col("source_size") * (1 << UNIT_BITS)), F.lit(0)).cast("long"),
+        "expected": F.coalesce(F.round(F.try_divide("target", "source_size") * (1 << UNIT_BITS)), F.lit(0)).cast("long"),
         "band": F.floor(F.log2(F.col("size") + 1) * 8),
         "part": F.pmod(F.xxhash64(F.coalesce("doc_id", "row")), F.lit(chunk_count(total)))})
     laid = running_before(placed, ["source"], ["band", "part"], ["size", "doc_id", "row"], F.col("expected"),
