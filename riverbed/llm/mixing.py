@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.spread import chunk_count, join_groups, running_before
+from riverbed.llm.spread import chunk_count, join_groups, running_before, with_row_keys
 from riverbed.session import configure, shared_dir
 from riverbed.tables import read_table
 
@@ -63,15 +63,16 @@ def _marks(offset: Column) -> Column:
 
 
 def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-             weights: Sequence[int] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 42) -> DataFrame:
+             weights: Sequence[int] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 42,
+             row: str | None = None) -> DataFrame:
     """One row per document with ``copies``, the number of times the mix takes it.
 
-    A null text has no words; a null source is a source of its own.  Columns: doc_id, row (position
-    of the row in the table, for rows that share an id), size, source_size, target and copies.
+    A null text has no words; a null source is a source of its own.  Columns: doc_id, row (the
+    column of unique numbers that ``row`` names, or else the position in the table), size, source_size, target and copies.
     """
     shared_dir(docs.sparkSession)
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"),
-                        F.monotonically_increasing_id().alias("row")).checkpoint()
+                        (F.col(row) if row else F.monotonically_increasing_id()).alias("row")).checkpoint()
     sources = source_targets(sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights, max_repeats).checkpoint()
     total = sized.count()
@@ -91,15 +92,12 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
                          _marks(F.get(F.array(*offsets), F.col("nearest"))).alias("copies"))
 
 
-def mix_documents(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with all their columns.
-
-    Rows that share an id are taken together, as often as the first of them.
-    """
-    taken = (plan_mix(docs, doc_id, **options).where("copies > 0")
-             .groupBy(F.col("doc_id").alias("taken_id")).agg(F.min_by("copies", "row").alias("copies")))
-    packed = docs.select(F.col(doc_id).alias("id"), F.struct("*").alias("document"))
-    chosen = packed.join(taken, packed["id"].eqNullSafe(taken["taken_id"]))
+def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                  **options) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with all their columns."""
+    keyed = with_row_keys(docs)
+    plan = plan_mix(keyed, *[f"document.{name}" for name in (doc_id, text, source)], row="row", **options)
+    chosen = keyed.join(plan.where("copies > 0").select("row", "copies"), "row")
     return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 

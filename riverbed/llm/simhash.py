@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riverbed.llm.components import components
-from riverbed.llm.spread import join_groups
+from riverbed.llm.spread import join_groups, with_row_keys
 from riverbed.session import configure, shared_dir
 from riverbed.tables import read_table
 
@@ -115,15 +115,17 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: doc_id, its fingerprint, the least doc_id of its component, and ``stays``.
+                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, row: str | None = None) -> DataFrame:
+    """One row per document: doc_id, row, its fingerprint, the least doc_id of its component, and ``stays``.
+
+    ``row`` names a column of unique numbers; without one, rows are numbered here.
 
     ``stays`` is true for one row of each component: the first of those with that least id, or any row
     if none has an id.  A null text counts as empty.
     """
     shared_dir(docs.sparkSession)
     printed = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(text, shingle_words).alias("print"),
-                          F.monotonically_increasing_id().alias("row")).checkpoint()
+                          (F.col(row) if row else F.monotonically_increasing_id()).alias("row")).checkpoint()
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     prints = printed.groupBy("print").agg(F.min(first).alias("first"), F.count("*").alias("copies")).checkpoint()
     roots = link_fingerprints(prints.select("print"), max_bits)
@@ -131,14 +133,14 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     least = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.count("*").alias("members")).checkpoint()
     groups = join_groups(rooted, least, "root", "members", prints.count()).select("print", "copies", "kept").checkpoint()
     return join_groups(printed, groups, "print", "copies", printed.count()).select(
-        "doc_id", "print", F.col("kept.doc_id").alias("component_id"), (F.col("row") == F.col("kept.row")).alias("stays"))
+        "doc_id", "row", "print", F.col("kept.doc_id").alias("component_id"), (F.col("row") == F.col("kept.row")).alias("stays"))
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """One document of each component, with all its columns; rows that share an id stay or go together."""
-    stay = near_copy_groups(docs, doc_id, text, **options).where("stays").select(F.col("doc_id").alias("kept_id"))
-    packed = docs.select(F.col(doc_id).alias("id"), F.struct("*").alias("document"))
-    return packed.join(stay, packed["id"].eqNullSafe(stay["kept_id"]), "left_semi").select("document.*")
+    """One document of each component, with all its columns, also where ids are null or repeated."""
+    keyed = with_row_keys(docs)
+    stay = near_copy_groups(keyed, f"document.{doc_id}", f"document.{text}", row="row", **options).where("stays")
+    return keyed.join(stay.select("row"), "row", "left_semi").select("document.*")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

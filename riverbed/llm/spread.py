@@ -25,6 +25,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """All rows as ``document``, each with a number of its own (``row``), written once so that it never changes."""
+    return stored(rows.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+
+
 def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(Column.__and__, [left[a].eqNullSafe(right[b]) for a, b in pairs])
 

@@ -66,6 +66,14 @@ def test_components_of_chains_and_stars(spark):
     assert found == {n: 0 for n in range(1, 41)} | {100 + n: 50 for n in range(1, 30)} | {60: 55}
 
 
+def test_near_copies_without_ids_go(spark):
+    texts = ["one small text of words", "ONE small text of words", "quite another line about rivers and beds"]
+    for ids in ([None] * 3, [7] * 3):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        left = [r["text"].lower() for r in simhash.drop_near_copies(docs).collect()]
+        assert sorted(left) == [texts[0], texts[2]]
+
+
 def test_near_copies_of_odd_documents(odd_documents, no_documents):
     groups = simhash.near_copy_groups(odd_documents).collect()
     assert len(groups) == odd_documents.count()

@@ -73,6 +73,13 @@ def test_mix_meets_targets_and_repeats(spark, sf001, odd_documents, no_documents
     assert mixing.mix_documents(no_documents).count() == 0
 
 
+def test_mix_counts_rows_without_ids_apart(spark):
+    rows = [(None, f"word{n} and more", f"s{n % 3}") for n in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(r["source"] for r in mixing.mix_documents(docs).collect())
+    assert taken == {"s0": 10, "s1": 20, "s2": 30}
+
+
 def test_capped_targets_share_the_rest(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), (None, 0)], "source string, source_size long")
     target = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
