@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from functools import cached_property, lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -144,15 +144,19 @@ def encode_pretoken(vocabulary: Vocabulary, data: bytes) -> tuple[int, ...]:
 
 
 class Encoder:
-    """Encodes whole texts."""
+    """Encodes whole texts.  What it keeps of words and pre-tokens are the bytes of their ids, which take little memory."""
 
     def __init__(self, lines: bytes):
         self.vocabulary = Vocabulary(lines)
-        self.words = WordEncoder(lambda pretoken: encode_pretoken(self.vocabulary, pretoken.encode()),
-                                 lambda parts: tuple(chain.from_iterable(parts)))
+        self.words = WordEncoder(lambda pretoken: array("i", encode_pretoken(self.vocabulary, pretoken.encode())).tobytes(),
+                                 b"".join)
 
-    def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(self.words.parts(text))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(self.words.parts(text)), np.int32)
+
+    @cached_property
+    def tokens(self) -> pa.BinaryArray:
+        return pa.array(self.vocabulary.tokens, pa.binary())
 
 
 class EditedText:
@@ -195,16 +199,30 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
+def encode_texts(texts: pa.StringArray, encoder: Encoder) -> pa.ListArray:
+    ids = [encoder.encode(value.as_py() or "") for value in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
 def encode_text(text: str, vocabulary: bytes) -> Column:
     """Token ids of a text column; a null text counts as empty."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        own, ids, ends = encoder(vocabulary), [], [0]
-        for value in texts:
-            ids.append(np.fromiter(own.encode(value.as_py() or ""), np.int32))
-            ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids or [[]]), pa.int32()))
+        return encode_texts(texts, encoder(vocabulary))
+
+    return encode(text)
+
+
+def encode_and_decode(text: str, vocabulary: bytes) -> Column:
+    """``ids`` of a text column and the bytes they are ``decoded`` to, by one Python process per task."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def encode(texts: pa.Array) -> pa.Array:
+        own = encoder(vocabulary)
+        ids = encode_texts(texts, own)
+        return pa.StructArray.from_arrays([ids, decode_lists(ids, own.tokens)], ["ids", "decoded"])
 
     return encode(text)
 
@@ -226,9 +244,8 @@ def decode_ids(ids: str, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        return decode_lists(rows, pa.array(encoder(vocabulary).vocabulary.tokens, pa.binary()))
+        return decode_lists(rows, encoder(vocabulary).tokens)
 
-    # An expression between the two functions also keeps Spark from encoding a second time to decode.
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
@@ -240,8 +257,8 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, doc_id: str = "doc_id",
 def document_tokens(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     vocabulary = read_vocabulary(path)
-    encoded = encode_documents(read_table(configure(spark), folder, "documents"), vocabulary)
-    return encoded.withColumn("decoded", decode_ids("ids", vocabulary)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(configure(spark), folder, "documents")
+    return docs.select("doc_id", encode_and_decode("text", vocabulary).alias("e")).select(
+        "doc_id", F.size("e.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("e.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("e.decoded", 256).alias("decoded_sha256"))
