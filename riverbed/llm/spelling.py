@@ -40,7 +40,7 @@ SAMPLED_WORDS = 400_000
 
 # Within a task, a box is divided further until it holds this many words; each of them is compared with all that look
 # into the box, a block of them at a time.
-BOX_WORDS = 32
+BOX_WORDS = 64
 BLOCK = 20_000
 
 # Letters are counted in this many classes: a to z have one each, which accented letters share.
@@ -85,6 +85,16 @@ def letter_counts(letters: np.ndarray, half: int) -> np.ndarray:
     return counts
 
 
+def count_codes(counts: np.ndarray) -> np.ndarray:
+    """The letter counts of whole words in 64 bits, two for each class.
+
+    Counts are taken modulo 4 in Gray code, so one letter more or less changes one bit, and codes never differ in
+    more bits than counts are apart.
+    """
+    low = (counts[:, :CLASSES] & 3).astype(np.uint64)
+    return ((low ^ (low >> np.uint64(1))) << np.arange(0, 2 * CLASSES, 2, np.uint64)).sum(axis=1)
+
+
 class Tree:
     """A k-d tree that divides points at the middle of their most varied dimension until few are left."""
 
@@ -152,16 +162,16 @@ def near_pairs(words: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarr
     length = other_letters.shape[1]
     other_points = letter_counts(other_letters, length // 2)
     tree = Tree(other_points, BOX_WORDS)
-    boxes = dict(stored_in(tree, other_points))
+    boxes, other_codes = dict(stored_in(tree, other_points)), count_codes(other_points)
     for start in range(0, len(words), BLOCK):
         letters = letters_of(words[start:start + BLOCK])
         points = letter_counts(letters, length // 2).astype(other_points.dtype)
-        longer = letters.shape[1] < length
+        codes, longer = count_codes(points), letters.shape[1] < length
         for leaf, rows in looked_up_in(tree, points, longer):
             held = boxes[leaf]
             step = max(1, BLOCK * BOX_WORDS // len(held))
             for part in (rows[n:n + step] for n in range(0, len(rows), step)):
-                apart = np.abs(points[part, None, :CLASSES] - other_points[None, held, :CLASSES]).sum(axis=2, dtype=np.int32)
+                apart = np.bitwise_count(codes[part, None] ^ other_codes[None, held])
                 at, other = np.nonzero(apart <= (1 if longer else 2))
                 near = one_edit_apart(letters[part[at]], other_letters[held[other]])
                 yield start + part[at[near]], held[other[near]]
