@@ -114,7 +114,16 @@ SEARCH_DOCS = T.StructType([
     ])),
 ])
 
+def _replies(*request: T.StructField) -> T.StructType:
+    """Recorded replies of a remote service: what was asked, the HTTP status and the body."""
+    return T.StructType([T.StructField("reply_id", T.LongType()), *request, T.StructField("status", T.IntegerType()),
+                         T.StructField("body", T.StringType())])
+
+
 SCHEMAS = {
+    "geocode_replies": _replies(T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())),
+    "name_replies": _replies(T.StructField("a_id", T.StringType())),
+    "score_replies": _replies(T.StructField("request", T.StringType())),
     "activity_events": ACTIVITY_EVENTS,
     "activity_catalog": ACTIVITY_CATALOG,
     "activity_dict_log": CHANGE_LOG,

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["activity_events", "activity_catalog", "activity_dict_log", "order_main_log", "order_detail_log",
           "order_states", "user_logins", "ip_blocks", "sensor_readings", "payments", "stock_ticks",
-          "text_shards", "search_docs"]
+          "text_shards", "search_docs", "geocode_replies", "name_replies", "score_replies"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

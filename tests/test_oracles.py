@@ -7,7 +7,8 @@ import pytest
 
 from tests.compare import assert_same, duck
 
-MODULES = ["activity", "orders", "payments", "sensors", "logins", "stocks", "words", "search", "delivery"]
+MODULES = ["activity", "orders", "payments", "sensors", "logins", "stocks", "words", "search", "delivery",
+           "enrichment"]
 
 
 def checked_jobs():
