@@ -33,8 +33,11 @@ def _cols(names: Sequence) -> list[Column]:
 # summary, few enough for one task's window buffer.
 TARGET_ROWS_PER_CHUNK = 1_000_000
 
-# Chunks at most, whatever the number of rows: the cuts between them are part of the query plan.
-MAX_CHUNKS = 512
+# Cuts are learnt from about this many sampled rows for each chunk: 400 bytes on the driver per million rows.
+SAMPLED_PER_CHUNK = 50
+
+# Up to this many cuts are compared in compiled code; more of them are kept in an array, which is searched by halving.
+COMPILED_CUTS = 512
 
 # Cuts are kept per plan, column and target. Data that has changed since only makes chunks less even.
 _CUTS: dict = {}
@@ -43,6 +46,11 @@ _CUTS_KEPT = 256
 
 def _chunk_of(value: Column, cuts: list[float], first: int = 0) -> Column:
     """The number of ``cuts`` that a value reaches, found by halving."""
+    if len(cuts) > COMPILED_CUTS:
+        kept = F.split(F.lit(",".join(map(repr, cuts))), ",").cast("array<double>")
+        steps = F.array(*[F.lit(1 << n) for n in reversed(range(len(cuts).bit_length()))])
+        return F.reduce(steps, F.lit(0), lambda reached, step: F.when(
+            F.get(kept, reached + step - 1) <= value, reached + step).otherwise(reached)).cast("long")
     if not cuts:
         return F.lit(first).cast("long")
     middle = len(cuts) // 2
@@ -50,13 +58,20 @@ def _chunk_of(value: Column, cuts: list[float], first: int = 0) -> Column:
         _chunk_of(value, cuts[middle + 1:], first + middle + 1))
 
 
+def _learn_cuts(values: DataFrame, rows: int, chunks: int) -> list[float]:
+    """Where to cut the column ``v`` of ``rows`` values to get about equal ``chunks``."""
+    share = min(1.0, SAMPLED_PER_CHUNK * chunks / rows)
+    sample = (values if share == 1 else values.sample(share, 1)).where("v is not null").toPandas()["v"].sort_values()
+    places = [n * len(sample) // chunks for n in range(1, chunks)] if len(sample) else []
+    return sorted({float(v) for v in sample.iloc[places]})
+
+
 def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: int | None = None) -> Column:
     """A chunk column over ``col`` (a timestamp or a number), cut at quantiles of the data.
 
-    The hottest key's chunks get about ``target_rows`` rows, or more where that would take over
-    ``MAX_CHUNKS`` of them; a few values far from all others can't change that.  With no ``keys`` the
-    whole input counts as one key, a safe upper bound.  Small inputs get one chunk.  A timestamp is
-    cut at whole seconds, and nulls have a chunk of their own before all others.
+    The hottest key's chunks get about ``target_rows`` rows, however many there are; a few values far from
+    all others can't change that.  With no ``keys`` the whole input counts as one key, a safe upper bound.  Small
+    inputs get one chunk.  A timestamp is cut at whole seconds, and nulls have a chunk of their own before all others.
     """
     target_rows = target_rows or TARGET_ROWS_PER_CHUNK
     is_time = dict(df.dtypes)[col].startswith("timestamp")
@@ -64,15 +79,14 @@ def balanced_chunk(df: DataFrame, keys: Sequence[str], col: str, target_rows: in
     memo = (df.semanticHash(), tuple(keys), col, target_rows)
     if memo not in _CUTS:
         if keys:
-            rows = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+            hottest, rows = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
         else:
-            rows = df.count()
-        chunks = min(MAX_CHUNKS, -(-rows // target_rows))
-        cuts = df.select(value.cast("double").alias("v")).approxQuantile(
-            "v", [n / chunks for n in range(1, chunks)], 0.1 / chunks) if chunks > 1 else []
+            hottest = rows = df.count()
+        chunks = -(-(hottest or 0) // target_rows)
+        cuts = _learn_cuts(df.select(value.cast("double").alias("v")), rows, chunks) if chunks > 1 else []
         if len(_CUTS) >= _CUTS_KEPT:
             _CUTS.pop(next(iter(_CUTS)))
-        _CUTS[memo] = sorted(set(cuts))
+        _CUTS[memo] = cuts
     return F.when(value.isNotNull(), _chunk_of(value, _CUTS[memo])).otherwise(F.lit(-1).cast("long"))
 
 

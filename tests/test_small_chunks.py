@@ -1,6 +1,9 @@
 """Order-dependent jobs give the same results when every key is cut into many small chunks."""
 
+from itertools import accumulate
+
 import pytest
+from pyspark.sql import functions as F
 
 import riverbed.operators.running as running_ops
 from tests.compare import assert_same, duck
@@ -35,3 +38,12 @@ def test_one_distant_value_leaves_chunks_even(spark):
     chunk = running_ops.balanced_chunk(readings, [], "ts", target_rows=100)
     sizes = [r["count"] for r in readings.groupBy(chunk.alias("chunk")).count().collect()]
     assert len(sizes) >= 4 and max(sizes) <= 200
+
+
+def test_chunks_stay_small_however_many_there_are(spark):
+    rows = spark.range(20_000).select((F.col("id") * F.col("id")).alias("at"), (F.col("id") % 7).alias("value"))
+    chunk = running_ops.balanced_chunk(rows, [], "at", target_rows=10)
+    sizes = [r["count"] for r in rows.groupBy(chunk.alias("chunk")).count().collect()]
+    assert len(sizes) == 2000 and max(sizes) <= 20
+    totals = running_ops.running(rows, [], ["at"], chunk, {"total": ("sum", F.col("value"))}).orderBy("at").collect()
+    assert [r.total for r in totals] == list(accumulate(n % 7 for n in range(20_000)))
