@@ -67,11 +67,11 @@ def late_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
 
 
 def watermark_drops(df: DataFrame, order: Sequence[str], chunk: Column, time: str, size_seconds: int,
-                    delay_seconds: float, peers: str = "rows") -> DataFrame:
+                    delay_seconds: float, peers: str = "rows", earlier: Column | None = None) -> DataFrame:
     """Tag rows a watermark of ``delay_seconds`` would drop from ``size_seconds`` tumbling windows.
 
     The watermark at a row is the highest time among earlier rows minus the
-    delay; a row is dropped when its window has ended by then.  Adds
+    delay (``earlier`` is the highest before the first row, if any); a row is dropped when its window has ended by then.  Adds
     ``window_start``, ``window_end`` and ``dropped``.
     """
     us = size_seconds * 1_000_000
@@ -80,5 +80,6 @@ def watermark_drops(df: DataFrame, order: Sequence[str], chunk: Column, time: st
     start = F.timestamp_micros(F.floor(F.unix_micros(time) / us) * us)
     r = r.withColumn("window_start", start).withColumn(
         "window_end", F.timestamp_micros(F.unix_micros("window_start") + us))
-    dropped = F.coalesce(F.col("window_end") <= F.col("_mx") - delay, F.lit(False))
+    highest = F.col("_mx") if earlier is None else F.greatest("_mx", earlier)
+    dropped = F.coalesce(F.col("window_end") <= highest - delay, F.lit(False))
     return r.withColumn("dropped", dropped).drop("_mx")
