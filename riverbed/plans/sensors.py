@@ -396,39 +396,23 @@ def sensor_sustained_rise(spark: SparkSession, folder: str, hold: int = RISE_HOL
                           "sensor_id string, arm_reading_id long, fire_ts long")
 
 
-def _burst_summary(horizon: int, gap: int):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf.groupby("segment", sort=True)
-        out = pd.DataFrame({
-            "sensor_id": g["sensor_id"].first(),
-            "burst_start_ts": g["ts_sec"].first().astype("int64"),
-            "last_ts": g["ts_sec"].last().astype("int64"),
-            "readings": g["ts_sec"].size().astype("int64"),
-            "max_temperature": g["temperature"].max().astype("float64"),
-        }).reset_index(drop=True)
-        fire = out["last_ts"] + gap
-        out.insert(3, "fire_ts", fire.where(fire <= horizon).astype("Int64"))
-        return out
-    return fn
-
-
-def sensor_keyed_process(spark: SparkSession, folder: str, gap: int = BURST_GAP_SECONDS) -> DataFrame:
-    """User code per sensor with state and an idle timer: one summary per burst of readings.
+def sensor_burst_summaries(spark: SparkSession, folder: str, gap: int = BURST_GAP_SECONDS) -> DataFrame:
+    """One summary per burst of a sensor's readings, as an idle timer of ``gap`` seconds would end them.
 
-    State is the burst's first time, count and highest temperature; each
-    reading pushes an idle timer ``gap`` seconds ahead, and when it fires
-    (the next reading is at least ``gap`` later, or the input ends) the burst
-    is emitted.  ``fire_ts`` is null for a timer still pending at the end.
+    Each reading pushes the timer ahead, and it fires if the next reading is at least ``gap`` later or the input ends.
+    ``fire_ts`` is null for a timer still pending at the end.  Bursts of any length are summed up by partial
+    aggregation.  ``riverbed.streaming.bursts`` is the same as stateful code over a stream.
     """
     horizon = readings(spark, folder).agg(F.max("ts_sec")).first()[0]
     r = keyed(spark, folder).select("reading_id", "sensor_id", "ts_sec", "temperature")
     p = with_previous(r, KEY, ORDER, _chunk(spark, folder), ["ts_sec"], name="_next", following=True)
     ends = F.col("_next").isNull() | (F.col("_next.ts_sec") - F.col("ts_sec") >= gap)
-    seg = segments(p, KEY, ORDER, _chunk(spark, folder), ends).select("sensor_id", "reading_id", "ts_sec", "temperature",
-                                                         "segment")
-    return process_by_key(seg, KEY, ORDER, "segment", _burst_summary(int(horizon or 0), gap),
-                          "sensor_id string, burst_start_ts long, last_ts long, fire_ts long, readings long, "
-                          "max_temperature double")
+    bursts = segments(p, KEY, ORDER, _chunk(spark, folder), ends).groupBy("sensor_id", "segment").agg(
+        F.min("ts_sec").alias("burst_start_ts"), F.max("ts_sec").alias("last_ts"), F.count("*").alias("readings"),
+        F.max("temperature").alias("max_temperature"))
+    fire = F.col("last_ts") + gap
+    return bursts.select("sensor_id", "burst_start_ts", "last_ts", F.when(fire <= horizon, fire).alias("fire_ts"),
+                         "readings", "max_temperature")
 
 
 # --- event sequences --------------------------------------------------------------------

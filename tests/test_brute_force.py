@@ -51,7 +51,7 @@ def test_sustained_rise(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_keyed_process_bursts(spark, request, which):
+def test_burst_summaries(spark, request, which):
     folder = request.getfixturevalue(which)
     r = table(folder, "sensor_readings")
     horizon = int(r["ts_sec"].max())
@@ -67,7 +67,7 @@ def test_keyed_process_bursts(spark, request, which):
             start = ts if start is None else start
             last, n, hi = ts, n + 1, t if hi is None else max(hi, t)
         want.add((sid, start, last, last + 10 if last + 10 <= horizon else None, n, hi))
-    got = {tuple(x) for x in sensors.sensor_keyed_process(spark, folder).collect()}
+    got = {tuple(x) for x in sensors.sensor_burst_summaries(spark, folder).collect()}
     assert got == want
 
 
