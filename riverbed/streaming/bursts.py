@@ -15,7 +15,9 @@ from riverbed.session import configure, work_path
 from riverbed.streaming.jobs import run_to_end
 from riverbed.tables import stream_table
 
-BURST = "sensor_id string, burst_start_ts long, last_ts long, fire_ts long, readings long, max_temperature double, hot_readings array<long>"
+BURST = {"sensor_id": "string", "burst_start_ts": "long", "last_ts": "long", "fire_ts": "long", "readings": "long",
+         "max_temperature": "double", "hot_readings": "array<long>"}
+BURST_COLUMNS = list(BURST)
 
 
 class BurstSummaries(StatefulProcessor):
@@ -36,41 +38,40 @@ class BurstSummaries(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(rows), ignore_index=True).sort_values(["ts_sec", "reading_id"])
-        if self.burst.exists():
-            self.handle.deleteTimer(self._deadline() * 1000)
-        pauses = new["ts_sec"].diff() >= self.gap
-        for _, readings in new.groupby(pauses.cumsum()):
-            if self.burst.exists() and readings["ts_sec"].iloc[0] >= self._deadline():
-                yield self._close(key)
-            self._extend(readings)
-        self.handle.registerTimer(self._deadline() * 1000)
+        burst, hot, ended = self.burst.get(), [], []
+        if burst is not None:
+            hot = [reading for reading, in self.hot_readings.get()]
+            self.handle.deleteTimer(self._deadline(burst) * 1000)
+        for _, readings in new.groupby((new["ts_sec"].diff() >= self.gap).cumsum()):
+            times = readings["ts_sec"]
+            if burst is not None and times.iloc[0] >= self._deadline(burst):
+                ended.append(self._summary(key, burst, hot))
+                burst, hot = None, []
+            start, last, count, highest = burst or (times.iloc[0], times.iloc[-1], 0, readings["temperature"].iloc[0])
+            burst = (int(min(start, times.iloc[0])), int(max(last, times.iloc[-1])), count + len(readings),
+                     float(max(highest, readings["temperature"].max())))
+            hot += readings.loc[readings["temperature"] >= self.hot, "reading_id"].tolist()
+        self.burst.update(burst)
+        self.hot_readings.put([(reading,) for reading in hot]) if hot else self.hot_readings.clear()
+        self.handle.registerTimer(self._deadline(burst) * 1000)
+        if ended:
+            yield pd.DataFrame(ended, columns=BURST_COLUMNS)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield self._close(key)
+        hot = [reading for reading, in self.hot_readings.get()]
+        yield pd.DataFrame([self._summary(key, self.burst.get(), hot)], columns=BURST_COLUMNS)
+        self.burst.clear()
+        self.hot_readings.clear()
 
     def close(self) -> None:
         pass
 
-    def _deadline(self) -> int:
-        return self.burst.get()[1] + self.gap
-
-    def _extend(self, readings: pd.DataFrame) -> None:
-        times, highest = readings["ts_sec"], float(readings["temperature"].max())
-        start, last, count = int(times.iloc[0]), int(times.iloc[-1]), len(readings)
-        if self.burst.exists():
-            before = self.burst.get()
-            start, last, count, highest = min(before[0], start), max(before[1], last), before[2] + count, max(before[3], highest)
-        self.burst.update((start, last, count, highest))
-        for reading in readings.loc[readings["temperature"] >= self.hot, "reading_id"]:
-            self.hot_readings.appendValue((int(reading),))
-
-    def _close(self, key) -> pd.DataFrame:
-        start, last, count, highest = self.burst.get()
-        hot = [reading for reading, in self.hot_readings.get()]
-        self.burst.clear()
-        self.hot_readings.clear()
-        return pd.DataFrame({"sensor_id": [key[0]], "burst_start_ts": [start], "last_ts": [last], "fire_ts": [last + self.gap],
-                             "readings": [count], "max_temperature": [highest], "hot_readings": [hot]})
+    def _deadline(self, burst: tuple) -> int:
+        return burst[1] + self.gap
+
+    def _summary(self, key: tuple, burst: tuple, hot: list[int]) -> tuple:
+        start, last, count, highest = burst
+        return key[0], start, last, self._deadline(burst), count, highest, hot
 
 
 def sensor_bursts(spark: SparkSession, folder: str, base: str | None = None, max_files: int | None = None,
@@ -87,7 +88,7 @@ def sensor_bursts(spark: SparkSession, folder: str, base: str | None = None, max
                 .select("sensor_id", "reading_id", "ts_sec", "temperature", F.timestamp_seconds("ts_sec").alias("event_time"))
                 .withWatermark("event_time", delay))
     bursts = readings.groupBy("sensor_id").transformWithStateInPandas(
-        BurstSummaries(BURST_GAP_SECONDS, HOT_AT_LEAST), BURST, "Append", "EventTime")
+        BurstSummaries(BURST_GAP_SECONDS, HOT_AT_LEAST), ", ".join(f"{name} {kind}" for name, kind in BURST.items()), "Append", "EventTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/bursts/batch={batch_id}")
