@@ -18,7 +18,7 @@ _split = regex.compile(PATTERN).findall
 _odd_space = re.compile(r" (?:\s|\Z)").search
 _before_word = re.compile(r" (?=\S)").split
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 CACHED_PRETOKENS = 50_000
 CACHED_LENGTH = 64
 
