@@ -47,3 +47,47 @@ def test_chunks_stay_small_however_many_there_are(spark):
     assert len(sizes) == 2000 and max(sizes) <= 20
     totals = running_ops.running(rows, [], ["at"], chunk, {"total": ("sum", F.col("value"))}).orderBy("at").collect()
     assert [r.total for r in totals] == list(accumulate(n % 7 for n in range(20_000)))
+
+
+def test_running_text_with_whole_and_cut_accounts(spark, tmp_path, monkeypatch):
+    spark.range(600).select(
+        F.col("id").alias("payment_id"), F.when(F.col("id") % 3 > 0, F.col("id") % 100).otherwise(-1).alias("account_id"),
+        F.timestamp_seconds(F.col("id") * 7 % 600).alias("pay_time"), (F.col("id") / 8).alias("amount"),
+    ).write.parquet(str(tmp_path / "payments.parquet"))
+    monkeypatch.setattr(running_ops, "TARGET_ROWS_PER_CHUNK", 100)
+    monkeypatch.setattr(running_ops, "LARGE_KEY_SHARE", 10)
+    expected, so_far = {}, {}
+    for n in sorted(range(600), key=lambda n: (n * 7 % 600, n)):
+        account = n % 100 if n % 3 else -1
+        so_far[account] = so_far.get(account, "Contains") + f"and{n / 8}"
+        expected[n] = (account, so_far[account])
+    got = payments.payment_running_concat(spark, str(tmp_path)).collect()
+    assert len(got) == 600 and {r.payment_id: (r.account_id, r.acc) for r in got} == expected
+
+
+def shuffled_bytes(df):
+    """What the exchanges of a query write when its rows are collected."""
+    df.collect()
+    todo, total = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            todo += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
+def test_running_text_shuffles_no_more_with_more_chunks(spark, tmp_path, monkeypatch):
+    spark.range(40_000).select(
+        F.col("id").alias("payment_id"), (F.col("id") % 4000).alias("account_id"),
+        F.timestamp_seconds(F.col("id") * 60).alias("pay_time"), (F.col("id") / 8).alias("amount"),
+    ).write.parquet(str(tmp_path / "payments.parquet"))
+    one_chunk = shuffled_bytes(payments.payment_running_concat(spark, str(tmp_path)))
+    monkeypatch.setattr(running_ops, "TARGET_ROWS_PER_CHUNK", 1000)
+    assert 0 < shuffled_bytes(payments.payment_running_concat(spark, str(tmp_path))) < 1.1 * one_chunk
